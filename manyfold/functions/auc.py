@@ -18,13 +18,13 @@ from manyfold.functions.ranking import double_block, exclusive_prefix_sums
 
 
 def _finish(per_score: DataFrame, keys: Sequence[str]) -> DataFrame:
-    below = exclusive_prefix_sums(per_score, keys, ["score"], {"neg": F.col("neg")},
+    below = exclusive_prefix_sums(per_score, keys, ["score"], {"_nneg": F.col("_nneg")},
                                   block=double_block("score"))
     agg = below.groupBy(*keys).agg(
-        F.sum("pos").alias("positives"),
-        F.sum("neg").alias("negatives"),
-        F.sum(F.col("pos").cast("double") * (F.col("before_neg").cast("double")
-                                             + 0.5 * F.col("neg").cast("double"))).alias("_u"))
+        F.sum("_npos").alias("positives"),
+        F.sum("_nneg").alias("negatives"),
+        F.sum(F.col("_npos").cast("double") * (F.col("before__nneg").cast("double")
+                                              + 0.5 * F.col("_nneg").cast("double"))).alias("_u"))
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                  F.col("_u") / (F.col("positives").cast("double") * F.col("negatives").cast("double")))
     return agg.select(*keys, auc.alias("auc"), "positives", "negatives")
@@ -38,8 +38,8 @@ def grouped_auc(df: DataFrame, keys: Sequence[str], score: str = "score",
     ``auc`` is null when a class is absent.
     """
     per_score = df.groupBy(*keys, F.col(score).alias("score")).agg(
-        F.sum(F.col(label)).cast("long").alias("pos"),
-        F.sum(1 - F.col(label)).cast("long").alias("neg"))
+        F.sum(F.col(label)).cast("long").alias("_npos"),
+        F.sum(1 - F.col(label)).cast("long").alias("_nneg"))
     return _finish(per_score, keys)
 
 
@@ -54,6 +54,23 @@ def binned_auc(df: DataFrame, keys: Sequence[str], score: str = "score",
     clipped = F.least(F.greatest(F.col(score), F.lit(0.0)), F.lit(1.0))
     b = F.least(F.floor(clipped * bins), F.lit(bins - 1)).cast("int")
     per_bin = df.groupBy(*keys, b.alias("score")).agg(
-        F.sum(F.col(label)).cast("long").alias("pos"),
-        F.sum(1 - F.col(label)).cast("long").alias("neg"))
+        F.sum(F.col(label)).cast("long").alias("_npos"),
+        F.sum(1 - F.col(label)).cast("long").alias("_nneg"))
     return _finish(per_bin, keys)
+
+
+def auc_sql(source: str, keys: str, score: str = "score", label: str = "label") -> str:
+    """DuckDB SQL for the exact AUC by average ranks: keys, auc, positives, negatives.
+
+    A reference formulation used to test ``grouped_auc``: the positives' rank sum
+    minus its minimum, over the pair count, with tied scores sharing their mean rank.
+    """
+    return f"""
+  SELECT {keys}, CASE WHEN sum({label}) > 0 AND sum(1 - {label}) > 0 THEN
+           (sum(rk) FILTER (WHERE {label} = 1) - sum({label}) * (sum({label}) + 1) / 2.0)
+           / (sum({label}) * sum(1 - {label})) END AS auc,
+         sum({label}) AS positives, sum(1 - {label}) AS negatives
+  FROM (SELECT *, rank() OVER (PARTITION BY {keys} ORDER BY {score})
+                  + (count(*) OVER (PARTITION BY {keys}, {score}) - 1) / 2.0 AS rk
+        FROM {source}) ranked
+  GROUP BY {keys}"""

@@ -54,7 +54,7 @@ def to_double(c) -> Column:
 def is_whole(c) -> Column:
     """True when the cell reads as a number without a fraction."""
     v = to_double(c)
-    return F.coalesce(v == F.floor(v), F.lit(False))
+    return F.coalesce((v % 1.0) == 0.0, F.lit(False))
 
 
 def parse_label(y) -> Column:
