@@ -76,7 +76,11 @@ def exclusive_prefix_sums(df: DataFrame, keys: Sequence[str], order: Sequence,
     offsets = totals.select(*keys, _BLOCK, *[
         F.coalesce(F.sum("_tot_" + name).over(w_blk), F.lit(0)).alias("_off_" + name)
         for name in values])
-    out = inner.join(offsets, [*keys, _BLOCK])
+    # Null-safe on every key, so a group whose key is null keeps its rows.
+    renamed = offsets.select(*[F.col(k).alias("_k_" + k) for k in [*keys, _BLOCK]],
+                             *["_off_" + name for name in values])
+    cond = [inner[k].eqNullSafe(renamed["_k_" + k]) for k in [*keys, _BLOCK]]
+    out = inner.join(renamed, cond).drop(*["_k_" + k for k in [*keys, _BLOCK]])
     for name in values:
         out = out.withColumn(prefix + name, F.col("_in_" + name) + F.col("_off_" + name))
     drop = [_BLOCK] + [p + name for name in values for p in ("_v_", "_in_", "_off_", "_tot_")]

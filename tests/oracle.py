@@ -9,9 +9,11 @@ from manyfold.sources.competition import TABLES
 
 
 def duck(folder: str):
+    # Tables are loaded rather than viewed: filters pushed into the Parquet scan
+    # mishandle NaN values in this DuckDB version.
     con = duckdb.connect()
     for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+        con.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
 
