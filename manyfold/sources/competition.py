@@ -32,8 +32,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``limit`` rows."""
-    return F.broadcast(df) if df.count() <= limit else df
+    """Broadcast ``df`` only after checking that it holds at most ``limit`` rows.
+
+    The check materialises at most ``limit + 1`` rows once; a small table is then used
+    from that local copy, so its upstream plan is not computed again by each join. A
+    larger table is returned as it is, for a shuffle join.
+    """
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
 def folder_files(data_files: DataFrame, root: str = "competition") -> DataFrame:
