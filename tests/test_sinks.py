@@ -40,3 +40,14 @@ def test_partitioned_rerun_does_not_duplicate(spark, folder):
     write_partitioned(samples, out)
     write_partitioned(samples, out)
     assert spark.read.parquet(out).count() == samples.count()
+
+
+def test_ingest_job_writes_samples_and_quarantine_idempotently(spark, odd_folder):
+    from manyfold.sources.competition import quarantine_table
+    from manyfold.sources.ingest import ingest_folder
+    out = tempfile.mkdtemp()
+    first = ingest_folder(spark, odd_folder, out).count()
+    again = ingest_folder(spark, odd_folder, out).count()
+    comp = Competition(spark, odd_folder)
+    assert first == again == comp.samples.count()
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == quarantine_table(comp).count()
