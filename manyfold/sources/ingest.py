@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from manyfold.sources.competition import Competition, orphan_labels, quarantine_table
+from manyfold.sources.competition import Competition, orphan_labels, quarantine_table, scan_csv
 from manyfold.sources.sinks import write_partitioned
 
 
@@ -24,3 +24,10 @@ def ingest_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     write_partitioned(orphan_labels(spark, folder).select("dataset", "row_no", "y", "status"),
                       os.path.join(out_dir, "orphan_labels"))
     return spark.read.parquet(samples)
+
+
+def write_lines(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Write every numbered feature line (as ``scan_csv``) partitioned by dataset and split."""
+    path = os.path.join(out_dir, "lines")
+    write_partitioned(scan_csv(spark, folder), path, ("dataset", "split"))
+    return spark.read.parquet(path)

@@ -51,3 +51,12 @@ def test_ingest_job_writes_samples_and_quarantine_idempotently(spark, odd_folder
     comp = Competition(spark, odd_folder)
     assert first == again == comp.samples.count()
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() == quarantine_table(comp).count()
+
+
+def test_line_table_written_by_dataset_and_split(spark, folder):
+    from manyfold.sources.competition import scan_csv
+    from manyfold.sources.ingest import write_lines
+    out = tempfile.mkdtemp()
+    written = write_lines(spark, folder, out)
+    assert written.count() == scan_csv(spark, folder).count()
+    assert glob.glob(os.path.join(out, "lines", "dataset=*", "split=test"))
