@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,17 +23,30 @@ class LanguageModel:
     grams: list[dict[str, int]]
     scores: np.ndarray
 
-    def unseen(self, word: str) -> np.ndarray:
-        """Mean score of the pieces that cover the word, each the longest known n-gram at its place."""
+    def pieces(self, word: str) -> list[int]:
+        """The rows that score a word: its own if known, else the longest known n-gram at each place in turn."""
+        row = self.words.get(word)
+        if row is not None:
+            return [row]
         rows, at = [], 0
         while at < len(word):
-            for n in range(min(LONGEST_GRAM, len(word) - at), 0, -1):
+            for n in range(LONGEST_GRAM, 0, -1):
                 row = self.grams[n].get(word[at:at + n])
                 if row is not None:
                     rows.append(row)
+                    at += n
                     break
-            at += n
-        return self.scores[rows].mean(axis=0) if rows else np.zeros(len(self.languages), np.float32)
+            else:
+                at += 1
+        return rows
+
+    def score(self, words: list[str]) -> np.ndarray:
+        """Log frequency of each word in each language, for unseen words the mean over their pieces."""
+        pieces = [self.pieces(word) for word in words]
+        owner = np.repeat(np.arange(len(words)), [len(p) for p in pieces])
+        taken = self.scores[[row for p in pieces for row in p]]
+        total = np.stack([np.bincount(owner, column, len(words)) for column in taken.T], axis=1)
+        return total / np.maximum(np.bincount(owner, minlength=len(words)), 1)[:, None]
 
 
 def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -69,25 +81,25 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def _model_from_counts(counts: dict[str, dict[str, int]]) -> LanguageModel:
     languages = sorted({lang for by in counts.values() for lang in by})
     place = {lang: i for i, lang in enumerate(languages)}
-    tables = [{w: np.zeros(len(languages)) for w in counts}]
-    for word, by in counts.items():
+    seen = np.zeros((len(counts), len(languages)))
+    for i, by in enumerate(counts.values()):
         for lang, n in by.items():
-            tables[0][word][place[lang]] += n
+            seen[i, place[lang]] = n
+    tables, scores = [dict(zip(counts, range(len(counts))))], [_log_shares(seen)]
     for n in range(1, LONGEST_GRAM + 1):
-        grams = defaultdict(lambda: np.zeros(len(languages)))
-        for word, by in tables[0].items():
-            for at in range(len(word) - n + 1):
-                grams[word[at:at + n]] += by
-        tables.append({g: v for g, v in grams.items() if v.sum() >= 3 or n == 1})
-    rows, scores, start = [], [], 0
-    for table in tables:
-        rows.append({key: start + i for i, key in enumerate(table)})
-        start += len(table)
-        if table:
-            seen = np.array(list(table.values()))
-            scores.append(np.log((seen + 0.5) / (seen.sum(axis=0) + 0.5 * len(table))))
-    table = np.concatenate(scores).astype(np.float32) if scores else np.zeros((0, len(languages)), np.float32)
-    return LanguageModel(languages, rows[0], rows, table)
+        table: dict[str, int] = {}
+        grams = [(table.setdefault(word[at:at + n], len(table)), i)
+                 for i, word in enumerate(counts) for at in range(len(word) - n + 1)]
+        gram, word = np.array(grams, np.int64).reshape(-1, 2).T
+        start = sum(map(len, scores))
+        tables.append({g: start + i for g, i in table.items()})
+        scores.append(_log_shares(np.stack([np.bincount(gram, by[word], len(table)) for by in seen.T], axis=1)
+                                  if languages else np.zeros((0, 0))))
+    return LanguageModel(languages, tables[0], tables, np.concatenate(scores).astype(np.float32))
+
+
+def _log_shares(seen: np.ndarray) -> np.ndarray:
+    return np.log((seen + 0.5) / (seen.sum(axis=0) + 0.5 * max(len(seen), 1)))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -103,13 +115,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
         for batch in sliced(batches, "text"):
             words, owner = words_of(batch.column("text"))
             coded, size, k = words.dictionary_encode(), batch.num_rows, len(model.languages)
-            each = np.zeros((len(coded.dictionary), k), np.float32)
-            for i, word in enumerate(coded.dictionary.to_pylist() if k else ()):
-                row = model.words.get(word)
-                each[i] = model.scores[row] if row is not None else model.unseen(word)
             names, best = np.full(size, UNKNOWN, object), np.zeros(size)
             if k and len(words):
-                codes = coded.indices.to_numpy()
+                each, codes = model.score(coded.dictionary.to_pylist()), coded.indices.to_numpy()
                 total = np.stack([np.bincount(owner, each[codes, j], size) for j in range(k)], axis=1)
                 share, found = softmax(total), np.bincount(owner, minlength=size) > 0
                 first = share.argmax(axis=1)
