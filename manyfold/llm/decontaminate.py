@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from manyfold.llm.text import sliced
+from manyfold.llm.text import SPACE, plain, plain_texts, sliced
 
 GRAM = 8
 SAMPLES = 6
@@ -25,22 +25,6 @@ LENGTH_RATIO = 1.25
 #: Benchmark text that one scan of the corpus looks for at a time.
 BLOCK_BYTES = 16 << 20
 PENDING_REGIONS = 1000
-SPACE = 32
-
-_PLAIN = np.array([ord(chr(i).lower()) if i > 127 or chr(i).isalnum() else SPACE for i in range(128)]
-                  + list(range(128, 256)), np.uint8)
-
-
-def plain(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """UTF-8 bytes in lower case with one space for each run of ASCII white space and punctuation; and what was kept."""
-    out = _PLAIN[raw]
-    accented = np.flatnonzero(raw[:-1] == 0xC3) + 1
-    accented = accented[(raw[accented] >= 0x80) & (raw[accented] <= 0x9E)]
-    out[accented] += 32
-    keep = np.ones(len(out), bool)
-    keep[1:] = (out[1:] != SPACE) | (out[:-1] != SPACE)
-    return out[keep], keep
-
 
 def grams(text: np.ndarray) -> np.ndarray:
     """Table slots of all 8-byte grams, one for each start."""
@@ -217,12 +201,8 @@ def _scan(docs: DataFrame, matcher: Matcher) -> DataFrame:
     def scan(batches):
         pending = []
         for batch in sliced(batches, "text"):
-            text, ids = batch.column("text"), batch.column("id")
-            ends = np.frombuffer(text.buffers()[1], np.int32)[text.offset:text.offset + len(text) + 1]
-            if ends[-1] == ends[0]:
-                continue
-            small, keep = plain(np.frombuffer(text.buffers()[2], np.uint8)[ends[0]:ends[-1]])
-            bounds = np.r_[0, np.cumsum(keep)][ends - ends[0]]
+            ids = batch.column("id")
+            small, bounds = plain_texts(batch.column("text"))
             pending += [(ids[doc].as_py(), part.copy()) for doc, part in matcher.regions(small, bounds)]
             if len(pending) >= PENDING_REGIONS:
                 yield found(pending)
