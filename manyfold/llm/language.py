@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from manyfold.llm.text import bounded_sample, remainder, sliced, softmax, words_of
+from manyfold.session import checkpoint_dir
 
 UNKNOWN = "und"
 LONGEST_GRAM = 5
@@ -50,11 +51,11 @@ class LanguageModel:
 
 
 def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                       rows_per_language: int = 4000, max_words: int = 60_000) -> LanguageModel:
+                       rows_per_language: int = 4000, least_share: float = 2e-6) -> LanguageModel:
     """Learn word and n-gram frequencies per language from labelled rows.
 
-    The fit reads at most about ``rows_per_language`` whole texts of each language, and the model keeps the
-    ``max_words`` most frequent words, so its size does not grow with the corpus. Rows without a label are
+    The fit reads at most about ``rows_per_language`` whole texts of each language, and the model keeps words that make up
+    over ``least_share`` of them, so at most 1 / ``least_share`` words, however large the corpus. Rows without a label are
     ignored. Without any labelled text the model has no language and predicts ``und``.
     """
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
@@ -72,28 +73,26 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                                               coded.dictionary.take(pa.array(keys % size)), pa.array(n)],
                                              names=["lang", "word", "n"])
 
-    counts = sample.mapInArrow(count, "lang string, word string, n long").groupBy("word", "lang").agg(F.sum("n").alias("n"))
-    per_word = counts.groupBy("word").agg(F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("by"))
-    top = per_word.orderBy(F.desc("total"), "word").limit(max_words).collect()
-    return _model_from_counts({r["word"]: {x["lang"]: x["n"] for x in r["by"]} for r in top})
+    checkpoint_dir(docs.sparkSession)
+    counts = sample.mapInArrow(count, "lang string, word string, n long").groupBy("word", "lang").agg(F.sum("n").alias("n")).checkpoint()
+    languages = sorted(r["lang"] for r in counts.select("lang").distinct().collect())
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    by = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(languages)]
+    frequent = counts.groupBy("word").agg(F.sum("n").alias("total"), *by).where(F.col("total") > total * least_share)
+    top = frequent.drop("total").toPandas().sort_values("word")
+    return _model_from_counts(languages, top["word"].tolist(), top.drop(columns="word").to_numpy(float))
 
 
-def _model_from_counts(counts: dict[str, dict[str, int]]) -> LanguageModel:
-    languages = sorted({lang for by in counts.values() for lang in by})
-    place = {lang: i for i, lang in enumerate(languages)}
-    seen = np.zeros((len(counts), len(languages)))
-    for i, by in enumerate(counts.values()):
-        for lang, n in by.items():
-            seen[i, place[lang]] = n
-    tables, scores = [dict(zip(counts, range(len(counts))))], [_log_shares(seen)]
+def _model_from_counts(languages: list[str], words: list[str], seen: np.ndarray) -> LanguageModel:
+    """``seen`` counts each word in each language."""
+    tables, scores = [dict(zip(words, range(len(words))))], [_log_shares(seen)]
     for n in range(1, LONGEST_GRAM + 1):
         table: dict[str, int] = {}
-        grams = [(table.setdefault(word[at:at + n], len(table)), i)
-                 for i, word in enumerate(counts) for at in range(len(word) - n + 1)]
-        gram, word = np.array(grams, np.int64).reshape(-1, 2).T
+        gram = np.fromiter((table.setdefault(word[at:at + n], len(table)) for word in words for at in range(len(word) - n + 1)), np.int64)
+        owner = np.repeat(np.arange(len(words)), [max(len(word) - n + 1, 0) for word in words])
         start = sum(map(len, scores))
         tables.append({g: start + i for g, i in table.items()})
-        scores.append(_log_shares(np.stack([np.bincount(gram, by[word], len(table)) for by in seen.T], axis=1)
+        scores.append(_log_shares(np.stack([np.bincount(gram, by[owner], len(table)) for by in seen.T], axis=1)
                                   if languages else np.zeros((0, 0))))
     return LanguageModel(languages, tables[0], tables, np.concatenate(scores).astype(np.float32))
 

@@ -95,9 +95,9 @@ def fit_log_ratios(strings: DataFrame) -> list[float]:
     ratios are 0, which makes nothing random.
     """
     codes = F.transform(F.split("value", ""), lambda c: F.ascii(c))
-    pairs = F.transform(codes, lambda c, i: F.when(i == 0, F.lit(0)).otherwise(F.get(codes, i - 1)) * CODES + c)
+    pairs = F.zip_with(F.concat(F.array(F.lit(0)), codes), codes, lambda before, c: before * CODES + c)
     strings = strings.groupBy("value", "is_random").agg(F.count("*").alias("n"))
-    counts = strings.select("is_random", "n", F.explode(pairs).alias("pair")).groupBy("is_random", "pair").agg(F.sum("n").alias("n")).collect()
+    counts = strings.select("is_random", "n", F.explode(pairs).alias("pair")).where("pair is not null").groupBy("is_random", "pair").agg(F.sum("n").alias("n")).collect()
     seen = {kind: {r["pair"]: r["n"] for r in counts if r["is_random"] == kind} for kind in (True, False)}
     if not all(seen.values()):
         return [0.0] * (CODES * CODES)
