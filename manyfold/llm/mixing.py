@@ -113,23 +113,26 @@ def fit_rates(members: DataFrame, targets: list[float], tolerance: float = 1e-5,
     """A non-negative rate for each row of ``members`` (n_tokens, posterior), as an expression on its columns.
 
     The rates minimise the squared gap between expected tokens per domain and ``targets`` (shares of all tokens), by
-    projected gradient from a rate of 1 for all. The gap is measured in the metric of the domains' overlap, in which a
-    full gradient step never overshoots. A rate depends only on the row and on the gaps of the steps so far, one number for
+    projected gradient from a rate of 1 for all. The gap is measured in the metric of the domains' overlap among documents
+    still drawn, or among all when the last step did not narrow it; in the latter no step overshoots. A rate depends only on the row and on the gaps of the steps so far, one number for
     each domain and step, so steps need no stored state. A domain that no document resembles stays below its target.
     """
     k = len(targets)
     weight, p = F.col("n_tokens"), [F.col("posterior")[i] for i in range(k)]
-    sums = members.agg(F.sum(weight), *[F.sum(weight * p[i] * p[j]) for i in range(k) for j in range(k)]).first()
-    total, rate = float(sums[0] or 0), F.lit(1.0)
+    total, rate = float(members.agg(F.sum(weight)).first()[0] or 0), F.lit(1.0)
     if not total:
         return rate
-    inverse = np.linalg.pinv(np.array(sums[1:], float).reshape(k, k) / total, rcond=1e-9)
+    overlap, last = None, np.inf
     for _ in range(rounds):
-        now = members.agg(*[F.sum(weight * p[i] * rate) for i in range(k)]).first()
-        gap = np.array(now, float) / total - targets
+        drawn = F.when(rate > 0, weight).otherwise(0)
+        now = members.agg(*[F.sum(weight * p[i] * rate) for i in range(k)],
+                          *[F.sum(drawn * p[i] * p[j]) for i in range(k) for j in range(k)]).first()
+        gap, active = np.array(now[:k], float) / total - targets, np.array(now[k:], float).reshape(k, k) / total
         if np.abs(gap).max() < tolerance:
             break
-        step = inverse @ gap
+        overlap = active if overlap is None else overlap
+        step = np.linalg.pinv(active if np.abs(gap).max() < last else overlap, rcond=1e-9) @ gap
+        last = np.abs(gap).max()
         rate = F.greatest(F.lit(0.0), rate - sum(p[i] * F.lit(float(step[i])) for i in range(k)))
     return rate
 

@@ -206,7 +206,12 @@ def fit_personal_data_model(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
     found = rows.mapInArrow(examples, "text string, spans string").distinct()
     chosen = found.orderBy(F.xxhash64("text"), "text").limit(max_windows).collect()
-    return fit_segment_weights([(r["text"], [tuple(map(int, s.split(":"))) for s in r["spans"].split(",") if s]) for r in chosen])
+    known = [(r["text"], [tuple(map(int, s.split(":"))) for s in r["spans"].split(",") if s]) for r in chosen]
+    # Neighbours joined by a space show where one entity ends and the next begins.
+    entities = [(text, spans) for text, spans in known if spans]
+    joined = [(f"{a} {b}", [*of_a, *((s + len(a) + 1, k, e + len(a) + 1) for s, k, e in of_b)])
+              for (a, of_a), (b, of_b) in zip(entities, entities[1:])]
+    return fit_segment_weights(known + joined)
 
 
 def find_personal_data(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

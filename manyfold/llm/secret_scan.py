@@ -33,6 +33,8 @@ CANDIDATE = Rule("random", "([A-Za-z0-9+/_=-]{16,})", 1, 16)
 #: Log-likelihood ratio from which a string counts as random: odds of about 3,000 to 1.
 LEAST_RATIO = 8.0
 CODES = 128
+#: Weight, in observations, of a character's overall frequency in its frequency after another one.
+PRIOR = 10.0
 
 
 def _spans(text: Column, rule: Rule, keep) -> Column:
@@ -104,10 +106,14 @@ def fit_log_ratios(strings: DataFrame) -> list[float]:
     alphabet = 66
 
     def log_share(kind: bool) -> list[float]:
-        before = [0] * CODES
+        before, own = [0] * CODES, [1] * CODES
         for pair, n in seen[kind].items():
             before[pair // CODES] += n
-        return [math.log((seen[kind].get(p, 0) + 1) / (before[p // CODES] + alphabet)) for p in range(CODES * CODES)]
+            own[pair % CODES] += n
+        total = sum(own) - CODES + alphabet
+        # A rare character before leaves the next one to its overall frequency.
+        return [math.log((seen[kind].get(p, 0) + PRIOR * own[p % CODES] / total) / (before[p // CODES] + PRIOR))
+                for p in range(CODES * CODES)]
 
     return [a - b for a, b in zip(log_share(True), log_share(False))]
 
