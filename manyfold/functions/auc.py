@@ -44,16 +44,18 @@ def grouped_auc(df: DataFrame, keys: Sequence[str], score: str = "score",
 
 
 def binned_auc(df: DataFrame, keys: Sequence[str], score: str = "score",
-               label: str = "label", bins: int = 1 << 16) -> DataFrame:
-    """Approximate AUC from fixed-width score bins on [0, 1].
+               label: str = "label", bins: int = 1 << 12) -> DataFrame:
+    """Approximate AUC from bins whose width follows the distance to 0 or to 1, whichever is nearer.
 
-    Pairs inside one bin count one half, so the error is at most half the share of
-    pairs sharing a bin; with 65,536 bins that share is negligible for probability
-    outputs. The class counts are exact. The bin table is bounded by groups x bins.
+    Every power of two of that distance has ``bins`` bins, so scores keep their order however small
+    they or their complements are. Pairs inside one bin count one half, so the error is at most half
+    the share of pairs sharing a bin. The class counts are exact.
     """
-    clipped = F.least(F.greatest(F.col(score), F.lit(0.0)), F.lit(1.0))
-    b = F.least(F.floor(clipped * bins), F.lit(bins - 1)).cast("int")
-    per_bin = df.groupBy(*keys, b.alias("score")).agg(
+    x = F.col(score)
+    near = F.when(x <= 0.5, x).otherwise(1 - x)
+    unit = F.pow(F.lit(2.0), F.floor(F.log2(F.abs(near)))) / bins
+    low = F.when(near == 0, F.lit(0.0)).otherwise(F.floor(near / unit) * unit)
+    per_bin = df.groupBy(*keys, F.when(x <= 0.5, low).otherwise(1 - low).alias("score")).agg(
         F.sum(F.col(label)).cast("long").alias("_npos"),
         F.sum(1 - F.col(label)).cast("long").alias("_nneg"))
     return _finish(per_bin, keys)

@@ -148,7 +148,7 @@ def dataset_difficulty(spark: SparkSession, folder: str) -> DataFrame:
     per = run_auc(spark, folder).select("run_id", "dataset", "auc")
     agg = per.groupBy("dataset").agg(
         F.max("auc").alias("best_auc"), F.avg("auc").alias("mean_auc"),
-        F.min(F.struct((-F.col("auc")).alias("k"), F.col("run_id").alias("r"))).alias("_b"))
+        F.min(F.when(F.col("auc").isNotNull(), F.struct((-F.col("auc")).alias("k"), F.col("run_id").alias("r")))).alias("_b"))
     w = Window.orderBy(F.col("best_auc").asc_nulls_last(), "dataset")
     return agg.select("dataset", "best_auc", "mean_auc",
                       F.when(F.col("best_auc").isNotNull(), F.col("_b.r")).alias("best_run"),

@@ -142,6 +142,11 @@ def numeric_block(lines: DataFrame, positions: DataFrame, method: str, scope: st
                              m_f.alias("mean"), var_f.alias("var"))
     else:
         stats = stats.withColumn("median", F.col("mean"))
+    # A column of one value has exactly that mean, which a sum of rounded terms can miss.
+    one = F.col("min") == F.col("max")
+    stats = stats.withColumns({"mean": F.when(one, F.col("min")).otherwise(F.col("mean")),
+                               "var": F.when(one, 0.0).otherwise(F.col("var")),
+                               "median": F.when(one, F.col("min")).otherwise(F.col("median"))})
     packed = pack(stats, keys, ["lines", "n", "mean", "var", "min", "max", "median"])
     out = with_packed(lines, packed, keys)
 

@@ -1,5 +1,6 @@
 import pytest
 
+from manyfold.functions.auc import binned_auc
 from manyfold.operators import early_stop as es
 from manyfold.operators import ensembles as en
 from manyfold.operators import evaluation as ev
@@ -59,3 +60,16 @@ def test_early_stopping_hand_case(spark):
                                "val_logloss double, val_auc double")
     r = es.stopping_points(df, patience=2).collect()[0]
     assert (r.best_round, r.stopped_round, r.stopped_early) == (1, 3, True)
+
+
+def test_binned_auc_keeps_the_order_of_extreme_scores(spark):
+    near_zero = [("a", 1e-7 * i, int(i > 50)) for i in range(1, 101)]
+    near_one = [("b", 1 - 1e-7 * i, int(i > 50)) for i in range(1, 101)]
+    rows = spark.createDataFrame(near_zero + near_one, "k string, score double, label int")
+    assert {r.k: r.auc for r in binned_auc(rows, ["k"]).collect()} == {"a": 1.0, "b": 0.0}
+
+
+def test_best_run_has_an_auc(spark, monkeypatch):
+    runs = spark.createDataFrame([(1, "d", None), (2, "d", 0.6), (3, "d", 0.7), (4, "e", None)], "run_id long, dataset string, auc double")
+    monkeypatch.setattr(ev, "run_auc", lambda *_: runs)
+    assert {r.dataset: r.best_run for r in ev.dataset_difficulty(spark, "").collect()} == {"d": 3, "e": None}
