@@ -1,17 +1,16 @@
 """Small feed-forward networks trained per dataset as Spark jobs.
 
-One epoch is one pass: the weights of every dataset's network (and their Adam moments)
-are broadcast, each task runs seeded, shuffled mini-batch Adam over its rows of each
-dataset, and returns the updated weights with its row count; the driver averages them
-weighted by rows (McMahan et al. 2017). Rows of one dataset are kept in shards of bounded
-size, so a dataset that fits one shard is trained exactly as sequential mini-batch Adam,
-while a huge one is spread over many tasks. Only weights (a few thousand numbers per
-dataset) cross to the driver.
+Training is seeded, shuffled mini-batch Adam. A dataset of up to ``SHARD_CELLS`` numbers is
+one shard, and one task runs all its epochs; many datasets train side by side in one pass.
+A larger one is cut into shards, one task each. Every epoch is then one pass from the same
+weights, whose results are averaged by row count (McMahan et al. 2017). Only weights and
+Adam moments (a few thousand numbers per dataset and shard) reach the Spark driver.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 import zlib
 from dataclasses import dataclass
 
@@ -20,8 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SHARD = 200_000
-EPOCH_SCHEMA = "dataset string, rows long, loss double, params binary"
+#: Rows x inputs that one task trains on.
+SHARD_CELLS = 10_000_000
+STATE_SCHEMA = "dataset string, rows long, losses array<double>, state binary"
 PRED_SCHEMA = "dataset string, row_no long, proba double"
 
 
@@ -108,38 +108,43 @@ def run_epoch(state, X, y, rng, p: NetParams):
     return (ws, m, v, t), float(np.mean(losses)) if losses else float("nan")
 
 
-def pickle_dumps(obj) -> bytes:
-    import pickle
-    return pickle.dumps(obj, protocol=pickle.HIGHEST_PROTOCOL)
-
-
-def pickle_loads(b: bytes):
-    import pickle
-    return pickle.loads(b)
-
-
-def _epoch_fn(bc, p: NetParams, epoch: int):
-    def fn(it):
-        states = bc.value
-        for pdf in it:
-            out = {"dataset": [], "rows": [], "loss": [], "params": []}
-            for ds, g in pdf.groupby("dataset", sort=False):
-                X = np.stack(g["x"].to_numpy()).astype(np.float64)
-                if np.isnan(X).any():
-                    raise ValueError(f"dataset {ds}: missing input values reach the network; impute them first")
-                y = g["label"].to_numpy(np.float64)
-                shard = int(g["_shard"].iloc[0])
-                rng = np.random.default_rng([p.seed, epoch, shard, zlib.crc32(ds.encode())])
-                ws, m, v, t = states[ds]
-                state = ([w.copy() for w in ws], [a.copy() for a in m], [a.copy() for a in v], t)
-                state, loss = run_epoch(state, X, y, rng, p)
-                out["dataset"].append(ds)
-                out["rows"].append(len(y))
-                out["loss"].append(loss)
-                out["params"].append(pickle_dumps(state))
-            if out["dataset"]:
-                yield pd.DataFrame(out)
-    return fn
+def _inputs(dataset: str, x: pd.Series) -> np.ndarray:
+    inputs = np.stack(x.to_numpy()).astype(np.float64)
+    if np.isnan(inputs).any():
+        raise ValueError(f"dataset {dataset}: missing input values reach the network; impute them first")
+    return inputs
+
+
+def _train(rows: DataFrame, states: dict, p: NetParams, epochs: range) -> dict:
+    """Run the epochs on every shard of the datasets in ``states``; (rows, losses, state) of each shard by dataset."""
+    bc = rows.sparkSession.sparkContext.broadcast(states)
+
+    def train_shard(key, pdf):
+        ds, shard = key
+        pdf = pdf.sort_values("row_no")
+        X, y = _inputs(ds, pdf["x"]), pdf["label"].to_numpy(np.float64)
+        ws, m, v, t = bc.value[ds]
+        state, losses = (list(ws), list(m), list(v), t), []
+        for epoch in epochs:
+            rng = np.random.default_rng([p.seed, epoch, shard, zlib.crc32(ds.encode())])
+            state, loss = run_epoch(state, X, y, rng, p)
+            losses.append(loss)
+        return pd.DataFrame({"dataset": [ds], "rows": [len(y)], "losses": [losses], "state": [pickle.dumps(state)]})
+
+    done: dict[str, list] = {}
+    chosen = rows.where(F.col("dataset").isin(list(states)))
+    for r in chosen.groupBy("dataset", "shard").applyInPandas(train_shard, STATE_SCHEMA).collect():
+        done.setdefault(r.dataset, []).append((r.rows, r.losses, pickle.loads(r.state)))
+    bc.unpersist()
+    return done
+
+
+def _average(parts: list) -> tuple:
+    """One state from those of all shards, weighted by rows."""
+    total = sum(n for n, _, _ in parts)
+    mean = lambda j: [sum(n * layer for n, layer in zip([n for n, _, _ in parts], layers)) / total
+                      for layers in zip(*[state[j] for _, _, state in parts])]
+    return mean(0), mean(1), mean(2), max(state[3] for _, _, state in parts)
 
 
 @dataclass
@@ -159,9 +164,7 @@ class Network:
                 for ds, g in pdf.groupby("dataset", sort=False):
                     if ds not in weights:
                         continue
-                    X = np.stack(g["x"].to_numpy()).astype(np.float64)
-                    X = np.nan_to_num(X, nan=0.0)
-                    acts, _ = forward(weights[ds], X)
+                    acts, _ = forward(weights[ds], _inputs(ds, g["x"]))
                     parts.append(pd.DataFrame({"dataset": ds, "row_no": g["row_no"].to_numpy(),
                                                "proba": acts[-1][:, 0]}))
                 if parts:
@@ -169,39 +172,35 @@ class Network:
         return rows.select("dataset", "row_no", "x").mapInPandas(fn, PRED_SCHEMA)
 
 
-def fit(design: DataFrame, p: NetParams = NetParams()) -> Network:
-    """Train one network per dataset on rows: dataset, row_no, label, x (array<double>, no nulls)."""
-    spark = design.sparkSession
-    sc = spark.sparkContext
-    sizes = {r.dataset: (int(r.w), int(r.n)) for r in design.groupBy("dataset").agg(
+def fit(design: DataFrame, p: NetParams = NetParams(), shard_cells: int = SHARD_CELLS) -> Network:
+    """Train one network per dataset on rows: dataset, row_no, label, x (array<double>, no nulls).
+
+    The result depends on a dataset's own rows only, not on other datasets, batches or partitions.
+    """
+    design = design.select("dataset", "row_no", F.col("label").cast("double").alias("label"), "x").persist()
+    sizes = {r.dataset: (r.w, r.n) for r in design.groupBy("dataset").agg(
         F.max(F.size("x")).alias("w"), F.count(F.lit(1)).alias("n")).collect()}
-    shards = {ds: max(1, math.ceil(n / ROWS_PER_SHARD)) for ds, (_, n) in sizes.items()}
-    shard_map = F.create_map(*[x for ds, k in shards.items() for x in (F.lit(ds), F.lit(k))])
-    n_parts = max(1, math.ceil(sum(n for _, n in sizes.values()) / ROWS_PER_SHARD))
-    rows = (design.select("dataset", "row_no", F.col("label").cast("double").alias("label"), "x")
-            .withColumn("_shard", F.pmod(F.xxhash64("row_no"), shard_map[F.col("dataset")]))
-            .repartition(n_parts, "dataset", "_shard")
-            .sortWithinPartitions("dataset", "_shard", "row_no")
-            .persist())
+    if not sizes:
+        return Network(params=p, weights={}, history={})
+    shards = {ds: max(1, math.ceil(n * w / shard_cells)) for ds, (w, n) in sizes.items()}
+    shards_of = F.create_map(*[F.lit(x) for pair in shards.items() for x in pair])[F.col("dataset")]
+    # A fixed number of partitions keeps adaptive execution from putting all small datasets into one task.
+    rows = (design.withColumn("shard", F.pmod(F.xxhash64("row_no"), shards_of))
+            .repartition(max(4 * design.sparkSession.sparkContext.defaultParallelism, max(shards.values())),
+                         "dataset", "shard").persist())
     states = {}
     for ds, (w, _) in sorted(sizes.items()):
-        rng = np.random.default_rng([p.seed, zlib.crc32(ds.encode())])
-        ws = init_weights([w, *p.hidden, 1], rng)
+        ws = init_weights([w, *p.hidden, 1], np.random.default_rng([p.seed, zlib.crc32(ds.encode())]))
         states[ds] = (ws, [np.zeros_like(a) for a in ws], [np.zeros_like(a) for a in ws], 0)
     history = {ds: [] for ds in states}
-    for epoch in range(p.epochs):
-        bc = sc.broadcast(states)
-        res = rows.mapInPandas(_epoch_fn(bc, p, epoch), EPOCH_SCHEMA).collect()
-        bc.unpersist()
-        merged = {}
-        for r in res:
-            merged.setdefault(r.dataset, []).append((r.rows, r.loss, pickle_loads(r.params)))
-        for ds, parts in merged.items():
-            total = sum(n for n, _, _ in parts)
-            k = len(parts[0][2][0])
-            avg = [sum(n * st[j][i] for n, _, st in parts) / total for j in range(3) for i in range(k)]
-            t = max(st[3] for _, _, st in parts)
-            states[ds] = (avg[:k], avg[k:2 * k], avg[2 * k:], t)
-            history[ds].append(sum(n * loss for n, loss, _ in parts) / total)
+    for group, steps in (([ds for ds in states if shards[ds] == 1], [range(p.epochs)]),
+                         ([ds for ds in states if shards[ds] > 1], [range(e, e + 1) for e in range(p.epochs)])):
+        for epochs in steps if group else []:
+            for ds, parts in _train(rows, {ds: states[ds] for ds in group}, p, epochs).items():
+                parts.sort(key=lambda part: (part[0], part[1]))
+                states[ds] = _average(parts)
+                total = sum(n for n, _, _ in parts)
+                history[ds] += [sum(n * losses[i] for n, losses, _ in parts) / total for i in range(len(epochs))]
     rows.unpersist()
-    return Network(params=p, weights={ds: st[0] for ds, st in states.items()}, history=history)
+    design.unpersist()
+    return Network(params=p, weights={ds: state[0] for ds, state in states.items()}, history=history)

@@ -1,10 +1,11 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from manyfold.functions.auc import grouped_auc
 from manyfold.operators import learners, network
 from manyfold.operators.network import NetParams
-from manyfold.sources.competition import read_table
+from manyfold.sources.competition import Competition, read_table
 
 
 def test_gradients_match_finite_differences():
@@ -41,6 +42,33 @@ def test_training_loss_falls_and_rejects_missing(spark):
     assert raised
 
 
+def test_training_depends_on_own_rows_only(spark):
+    rng = np.random.default_rng(3)
+    rows = [(ds, i, int(x.sum() > 0), x.tolist()) for ds in "ab" for i, x in enumerate(rng.normal(size=(90, 2)))]
+    df = spark.createDataFrame(rows, "dataset string, row_no long, label int, x array<double>")
+    params = NetParams(epochs=3)
+    for cells in (network.SHARD_CELLS, 60):
+        both = network.fit(df, params, shard_cells=cells)
+        batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+        try:
+            alone = network.fit(df.where("dataset = 'a'").repartition(5), params, shard_cells=cells)
+        finally:
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+        assert all(np.array_equal(x, y) for x, y in zip(both.weights["a"], alone.weights["a"]))
+        assert both.history["a"] == alone.history["a"] and len(both.history["b"]) == 3
+    with pytest.raises(Exception, match="missing input"):
+        both.predict(spark.createDataFrame([("a", 0, [None, 1.0])], "dataset string, row_no long, x array<double>")).collect()
+
+
+@pytest.mark.parametrize("learner", [learners.mlp_classifier, learners.mlp_predict])
+def test_networks_rank_test_lines(spark, folder, learner):
+    pred = learner(spark, folder).cache()
+    lines = Competition(spark, folder).test_lines.select("dataset", "row_no").distinct().count()
+    assert pred.count() == pred.where("y_predict_proba between 0 and 1").count() == lines
+    assert _mean_auc(spark, folder, pred) >= 0.70
+
+
 def _mean_auc(spark, folder, pred):
     truth = read_table(spark, folder, "test_truth").select("dataset", "row_no", F.col("y").alias("label"))
     j = pred.join(truth, ["dataset", "row_no"]).withColumnRenamed("y_predict_proba", "score")

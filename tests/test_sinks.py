@@ -18,10 +18,10 @@ def test_prediction_files_keep_line_order_and_other_datasets(spark, folder):
     assert first
     one = first[0].split("dataset=")[1]
     write_prediction_files(pred.where(F.col("dataset") == one).withColumn("y_predict_proba", F.lit(0.5)), out)
-    assert sorted(glob.glob(os.path.join(out, "dataset=*"))) == first
+    assert sorted(glob.glob(os.path.join(out, "*"))) == first
     for d in first:
         files = glob.glob(os.path.join(d, "*.csv"))
-        assert len(files) == 1
+        assert [os.path.basename(f) for f in files] == ["y_predict.csv"]
         with open(files[0]) as fh:
             rows = list(csv.reader(fh))
         assert rows[0] == ["y_predict_proba"]
