@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from manyfold.operators.leaderboard import export_submission_files
 from manyfold.sources.competition import Competition
 from manyfold.sources.sinks import write_partitioned, write_prediction_files
 
@@ -60,3 +61,15 @@ def test_line_table_written_by_dataset_and_split(spark, folder):
     written = write_lines(spark, folder, out)
     assert written.count() == scan_csv(spark, folder).count()
     assert glob.glob(os.path.join(out, "lines", "dataset=*", "split=test"))
+
+
+def test_latest_submissions_are_exported_per_team_and_dataset(spark, tmp_path):
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    lines = export_submission_files(spark, small, str(tmp_path)).collect()
+    files = glob.glob(os.path.join(tmp_path, "team=*", "dataset=*", "y_predict.csv"))
+    assert len(files) == len({(r.team, r.dataset) for r in lines})
+    team, dataset = lines[0].team, lines[0].dataset
+    with open(os.path.join(tmp_path, f"team={team}", f"dataset={dataset}", "y_predict.csv")) as fh:
+        written = [float(v) if v.strip('"') else None for v in fh.read().splitlines()[1:]]
+    own = sorted(((r.line, r.y_predict_proba) for r in lines if (r.team, r.dataset) == (team, dataset)), key=lambda r: r[0])
+    assert written == [p for _, p in own]
