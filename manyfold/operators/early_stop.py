@@ -61,7 +61,7 @@ def best_round_report(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("best_round").alias("mean_best_round"), F.max("best_round").cast("int").alias("max_best_round"))
 
 
-_STOP_CTE = """
+STOP_CTE = """
 r AS (SELECT DISTINCT run_id, dataset, round, val_logloss AS value FROM round_log),
 m AS (
   SELECT *, min(value) OVER (PARTITION BY run_id, dataset ORDER BY round ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pb
@@ -88,9 +88,9 @@ st AS (
   FROM s JOIN r ON r.run_id = s.run_id AND r.dataset = s.dataset AND r.round = s.best_round
 )"""
 
-EARLY_STOPPING_SQL = "WITH" + _STOP_CTE + "\nSELECT * FROM st"
+EARLY_STOPPING_SQL = "WITH" + STOP_CTE + "\nSELECT * FROM st"
 
-BEST_ROUND_REPORT_SQL = "WITH" + _STOP_CTE + """,
+BEST_ROUND_REPORT_SQL = "WITH" + STOP_CTE + """,
 runs AS (SELECT DISTINCT run_id, model, recipe FROM model_outputs)
 SELECT model, recipe, count(*) AS pairs, avg(CAST(stopped_early AS DOUBLE)) AS stopped_share,
        avg(best_round) AS mean_best_round, CAST(max(best_round) AS INTEGER) AS max_best_round

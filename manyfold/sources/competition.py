@@ -20,7 +20,7 @@ from manyfold.functions.ranking import integer_block, row_position
 
 FEATURE_FILES = ("X_train.csv", "y_train.csv", "X_test.csv")
 TABLES = ("data_files", "train_rows", "train_labels", "test_rows", "test_truth",
-          "submissions", "model_outputs", "round_log")
+          "submissions", "model_outputs", "round_log", "run_params", "past_files", "past_lines")
 
 # Largest table that may be shipped to every task; the dataset table has one row per
 # folder of the listing, so it stays far below this.
