@@ -407,12 +407,16 @@ def align_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_per_split(comp: Competition, numeric_handler: str = "none", categorical_handler: str = "none",
-                      roles: DataFrame | None = None) -> DataFrame:
-    """Features with handlers fitted on each split separately: dataset, split, row_no, label?, features."""
+                      roles: DataFrame | None = None, lines: DataFrame | None = None) -> DataFrame:
+    """Features with handlers fitted on each split separately: dataset, split, row_no, label?, features.
+
+    ``lines`` defaults to the well-formed lines of both splits. A ``label`` column, when present, is carried along.
+    """
     roles = roles if roles is not None else roles_by_value(comp)
+    lines = lines if lines is not None else comp.lines
     nums = role_positions(roles, "numeric")
     method = {"none": "raw", "standardise": "standardise", "normalise": "normalise"}[numeric_handler]
-    out = numeric_block(comp.lines, nums, method, "per_split", fill="mean")
+    out = numeric_block(lines, nums, method, "per_split", fill="mean")
     # Numeric values by header position, for lookup while laying out the output.
     npos = pack(nums.select("dataset", "pos"), ["dataset"], [], name="np")
     out = with_packed(out, npos, ["dataset"]).withColumn(
@@ -436,7 +440,7 @@ def prepare_per_split(comp: Competition, numeric_handler: str = "none", categori
             F.when(canonical_text(_cell_at(s["pos"])) == s["value"], F.lit(1.0)).otherwise(F.lit(0.0))))
     else:
         raise ValueError(f"unknown categorical handler {categorical_handler!r}")
-    return out.select("dataset", "split", "row_no",
+    return out.select("dataset", "split", "row_no", *["label"] * ("label" in lines.columns),
                       F.coalesce(feats, F.array().cast("array<double>")).alias("features"))
 
 
