@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import duckdb
@@ -163,6 +164,35 @@ def test_target_text_scores_below_other_text(spark):
     assert got[1] < 0 < got[2]
 
 
+@pytest.mark.parametrize("share", [0.03, 1.0])
+@pytest.mark.parametrize("apart", [False, True])
+def test_rare_words_and_pairs_count_in_full(spark, share, apart):
+    rng = random.Random(9)
+    draw = lambda n: [" ".join(f"w{int(rng.paretovariate(0.7)) % 300}" for _ in range(rng.randint(1, 30))) for _ in range(n)]
+    ours, theirs = draw(40), draw(80)
+    scored = draw(30) + ["never seen"] if apart else theirs
+    pairs = lambda texts: Counter(p for t in texts for p in zip(["", *t.split()], t.split()))
+    sides = [pairs(ours), pairs(theirs)]
+    totals, distinct = [sum(s.values()) for s in sides], len({w for s in sides for _, w in s})
+
+    def loss(text, side, total):
+        scale, words, contexts = min(totals) / total, Counter(), Counter()
+        for (before, word), n in side.items():
+            words[word] += n * scale
+            contexts[before] += n * scale
+        overall = lambda w: (words[w] + 0.5) / (total * scale + 0.5 * (distinct + 1))
+        p = [(side[a, w] * scale + 5 * overall(w)) / (contexts[a] + 5) for a, w in zip(["", *text.split()], text.split())]
+        return -np.log(p).mean()
+
+    table = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    background = table(theirs)
+    models = lm_scoring.fit_pair_models(table(ours), background, frequent_share=share)
+    got = lm_scoring.score_documents(table(scored) if apart else background, models).collect()
+    assert len(got) == len(scored)
+    for r in got:
+        assert np.allclose([r["target_loss"], r["background_loss"]], [loss(scored[r["doc_id"]], s, n) for s, n in zip(sides, totals)])
+
+
 def test_loser_tree_merges_like_a_sort():
     rng = random.Random(8)
     for _ in range(300):
