@@ -11,6 +11,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,10 @@ LENGTH_RATIO = 1.25
 #: Benchmark text that one scan of the corpus looks for at a time.
 BLOCK_BYTES = 16 << 20
 PENDING_REGIONS = 1000
+#: Items of twice this many bytes or more are sought by pieces of about this size.
+PIECE = 250
+#: Edited copies, and repetitions for each, from which the number of repetitions follows.
+COPIES, TRIALS = 100, 128
 
 def grams(text: np.ndarray) -> np.ndarray:
     """Table slots of all 8-byte grams, one for each start."""
@@ -34,6 +39,13 @@ def grams(text: np.ndarray) -> np.ndarray:
     return ((words * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)).astype(np.uint32)
 
 
+def openings(text: np.ndarray) -> np.ndarray:
+    """Where a window can start: after a space."""
+    opens = text != SPACE
+    opens[1:] &= text[:-1] == SPACE
+    return opens
+
+
 def infix_distance(item: bytes, text: bytes) -> int:
     """Smallest edit distance between the item and any part of the text, by bit-parallel dynamic programming."""
     size, full, high = len(item), (1 << len(item)) - 1, 1 << (len(item) - 1)
@@ -76,9 +88,8 @@ def walk_keys(text: np.ndarray, starts: np.ndarray, steps: np.ndarray, seed: int
 
 @dataclass
 class LengthClass:
-    """Items of similar length, with the walks and keys by which windows of that length find them."""
+    """Pieces of similar length, with the walks and keys by which windows of that length find their items."""
 
-    items: list[int]
     shortest: int
     longest: int
     least_grams: int
@@ -97,12 +108,13 @@ class Matcher:
         self.edits = [min(int(edit_share * len(t)), (len(t) - GRAM) // GRAM) for _, t in prepared]
         self.table = np.zeros(1 << TABLE_BITS, np.uint32)
         self.classes: list[LengthClass] = []
-        members: list[int] = []
-        for k in range(len(prepared) + 1):
-            if members and (k == len(prepared) or len(prepared[k][1]) > LENGTH_RATIO * len(prepared[members[0]][1])):
-                self._add_class(members, recall)
+        pieces = sorted(((k, *cut) for k, (_, t) in enumerate(prepared) for cut in self._cuts(t)), key=lambda x: x[2] - x[1])
+        members: list[tuple[int, int, int]] = []
+        for piece in [*pieces, None]:
+            if members and (piece is None or piece[2] - piece[1] > LENGTH_RATIO * (members[0][2] - members[0][1])):
+                self._add_class(members, edit_share, recall)
                 members = []
-            members.append(k)
+            members.append(piece)
         self.window = len(prepared[0][1]) if prepared else 0
         self.least = min((math.ceil(self._shared(k) / math.ceil(len(t) / self.window))
                           for k, (_, t) in enumerate(prepared)), default=0)
@@ -111,32 +123,49 @@ class Matcher:
         """Grams of an item that any text within its edit bound keeps: an edit spoils eight at most."""
         return len(self.items[k][1]) - GRAM + 1 - GRAM * self.edits[k]
 
-    def _add_class(self, members: list[int], recall: float) -> None:
-        texts = [self.items[k][1] for k in members]
+    @staticmethod
+    def _cuts(text: bytes) -> list[tuple[int, int]]:
+        """Bounds of the pieces of an item, each opening where a window can.
+
+        The pieces cover the item, so when the whole is within the edit bound, so is one of them at least.
+        """
+        opens = np.flatnonzero(openings(np.frombuffer(text, np.uint8)))
+        wanted = np.arange(1, len(text) // PIECE) * len(text) // max(len(text) // PIECE, 1)
+        after = np.searchsorted(opens, wanted)
+        bounds = np.unique(np.r_[0, opens[after[after < len(opens)]], len(text)])
+        bounds = bounds[np.r_[True, len(text) - bounds[1:-1] >= PIECE // 2, True]]
+        return list(zip(bounds[:-1].tolist(), bounds[1:].tolist()))
+
+    def _add_class(self, members: list[tuple[int, int, int]], edit_share: float, recall: float) -> None:
+        texts = [self.items[k][1][start:end] for k, start, end in members]
+        edits = [min(int(edit_share * len(t)), (len(t) - GRAM) // GRAM) for t in texts]
         seed, bit = len(self.classes), np.uint32(1 << min(len(self.classes), 31))
         length, rng = len(texts[0]), np.random.default_rng(len(self.classes))
-        joined = lambda parts: np.frombuffer(b"".join(t + bytes(2 * length) for t in parts), np.uint8)
+        joined = lambda parts, rest: np.frombuffer(b"".join(t + rest for t in parts), np.uint8)
         begins = lambda parts: np.cumsum([0, *(len(t) + 2 * length for t in parts[:-1])])
         draw = lambda times: np.sort(np.stack([rng.choice(2 * length, SAMPLES, False) for _ in range(times)]), axis=1)
-        # How often one repetition finds an item that holds as many edits as allowed, measured on edited copies.
-        trial, pairs = draw(24), members[:40]
-        edited = [self._edited(k, rng) for k in pairs]
-        same = (walk_keys(joined(texts[:40]), begins(texts[:40]), trial, seed)
-                == walk_keys(joined(edited), begins(edited), trial, seed)).mean()
-        times = max(1, math.ceil(math.log(1 - recall) / math.log(1 - min(max(same, 0.02), 0.99))))
+        # How often one repetition finds each of some copies with as many edits as allowed, measured inside running text.
+        trial, pairs = draw(TRIALS), rng.integers(0, len(texts), COPIES)
+        copied, edited = [texts[i] for i in pairs], [self._edited(texts[i], edits[i], rng) for i in pairs]
+        running = (b" " + texts[-1]) * 3
+        same = (walk_keys(joined(copied, bytes(2 * length)), begins(copied), trial, seed)
+                == walk_keys(joined(edited, running[:2 * length]), begins(edited), trial, seed)).sum(axis=1)
+        missed = 1 - (same + 0.5) / (TRIALS + 1)
+        times = next(t for t in count(1) if (missed ** t).mean() <= 1 - recall)
         steps = draw(times)
-        keys = walk_keys(joined(texts), begins(texts), steps, seed)
+        keys = walk_keys(joined(texts, bytes(2 * length)), begins(texts), steps, seed)
         found = [defaultdict(list) for _ in range(times)]
-        for k, row in zip(members, keys.tolist()):
+        for (k, start, end), row in zip(members, keys.tolist()):
             for r, key in enumerate(row):
                 found[r][key].append(k)
-            self.table[grams(np.frombuffer(self.items[k][1], np.uint8))] |= bit
-        self.classes.append(LengthClass(members, length, len(texts[-1]), min(map(self._shared, members)), steps, seed,
-                                        [dict(f) for f in found]))
-
-    def _edited(self, k: int, rng: np.random.Generator) -> bytes:
-        text = bytearray(self.items[k][1])
-        for kind, part, c in zip(rng.integers(0, 3, self.edits[k]), rng.random(self.edits[k]), rng.integers(97, 123, self.edits[k])):
+            self.table[grams(np.frombuffer(self.items[k][1][start:end + GRAM - 1], np.uint8))] |= bit
+        least = min(len(t) - GRAM + 1 - GRAM * n for t, n in zip(texts, edits))
+        self.classes.append(LengthClass(length, len(texts[-1]), least, steps, seed, [dict(f) for f in found]))
+
+    @staticmethod
+    def _edited(text: bytes, edits: int, rng: np.random.Generator) -> bytes:
+        text = bytearray(text)
+        for kind, part, c in zip(rng.integers(0, 3, edits), rng.random(edits), rng.integers(97, 123, edits)):
             at = int(part * len(text))
             text[at:at + (kind != 0)] = b"" if kind == 1 else bytes([c])
         return bytes(text)
@@ -169,8 +198,7 @@ class Matcher:
         pad = np.zeros(2 * self.classes[-1].longest + 1, np.uint8)
         text = np.concatenate([x for r in regions for x in (r, pad)])
         begins = np.cumsum([0, *(len(r) + len(pad) for r in regions)])
-        opens = np.zeros(len(text), bool)
-        opens[1:] = (text[:-1] == SPACE) & (text[1:] != SPACE)
+        opens = openings(text)
         opens[begins[:-1]] = True
         opens = np.flatnonzero(opens)
         slots = self.table[grams(text)]

@@ -126,6 +126,24 @@ def test_edited_benchmark_passages_are_found(spark):
     assert all(r["item_id"] == r["doc_id"] % 50 and r["doc_id"] < 200 for r in found) and len(found) >= 190
 
 
+@pytest.mark.parametrize("size", [300, 3000])
+def test_passages_with_all_allowed_edits_are_found(size):
+    rng = random.Random(10)
+    prose = lambda n: " ".join("".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 8))) for _ in range(n // 5))[:n].strip()
+    items = [prose(size) for _ in range(60)]
+    matcher = decontaminate.Matcher(list(enumerate(items)), 0.05, 0.95, 40)
+
+    def edited(text):
+        text = list(text)
+        for at in rng.sample(range(len(text)), int(0.05 * len(text))):
+            text[at] = rng.choice(["", rng.choice("etaoin"), text[at] + "s"])
+        return "".join(text)
+
+    regions = [np.frombuffer(f"{prose(400)} {edited(t)} {prose(400)}".encode(), np.uint8) for t in items]
+    found = {(g, k) for g, k, _ in matcher.matches(regions)}
+    assert found <= {(i, i) for i in range(60)} and len(found) >= 54
+
+
 def test_held_out_accuracy(spark, folder):
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
     lang = language.document_languages(spark, folder).where("held_out").join(docs, "doc_id")
