@@ -8,6 +8,7 @@ items, and an exact edit distance decides every meeting.
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -26,6 +27,8 @@ LENGTH_RATIO = 1.25
 #: Benchmark text that one scan of the corpus looks for at a time.
 BLOCK_BYTES = 16 << 20
 PENDING_REGIONS = 1000
+#: Whether each character below U+0800 is white space, punctuation or a symbol. Plain text has none of those in ASCII.
+SEPARATES = np.array([i > 127 and unicodedata.category(chr(i))[0] in "PSZ" for i in range(0x800)])
 #: Items of twice this many bytes or more are sought by pieces of about this size.
 PIECE = 250
 #: Edited copies, and repetitions for each, from which the number of repetitions follows.
@@ -40,9 +43,21 @@ def grams(text: np.ndarray) -> np.ndarray:
 
 
 def openings(text: np.ndarray) -> np.ndarray:
-    """Where a window can start: after a space."""
+    """Where a window can start: at and after white space and punctuation of any script, and at characters from U+0800 on.
+
+    Those characters include all scripts written without spaces.
+    """
     opens = text != SPACE
     opens[1:] &= text[:-1] == SPACE
+    lead = np.flatnonzero(text >= 0xC2)
+    if len(lead):
+        first, second = text[lead].astype(np.int64), text[np.minimum(lead + 1, len(text) - 1)]
+        size = 2 + (first >= 0xE0) + (first >= 0xF0)
+        apart = (size > 2) | SEPARATES[(first & 31) << 6 | second & 63]
+        after = (lead + size)[apart]
+        opens[lead[apart]] = True
+        after = after[after < len(text)]
+        opens[after[text[after] != SPACE]] = True
     return opens
 
 

@@ -144,6 +144,16 @@ def test_passages_with_all_allowed_edits_are_found(size):
     assert found <= {(i, i) for i in range(60)} and len(found) >= 54
 
 
+@pytest.mark.parametrize("letters, joint", [("天地玄黄宇宙洪荒日月盈昃辰宿列张寒来暑往", ""), ("etaoinshrdlu ", "\u2014"), ("etaoinshrdlu ", "\u00ab")])
+def test_unchanged_passages_without_a_space_before_them_are_found(letters, joint):
+    rng = random.Random(11)
+    prose = lambda n: "".join(rng.choices(letters, k=n)).strip()
+    items = [" ".join(prose(90).split()) for _ in range(20)]
+    matcher = decontaminate.Matcher(list(enumerate(items)), 0.05, 0.95, 40)
+    regions = [np.frombuffer(f"{prose(200)}{joint}{t}{joint}{prose(200)}".encode(), np.uint8) for t in items]
+    assert set(matcher.matches(regions)) == {(i, i, 0) for i in range(20)}
+
+
 def test_held_out_accuracy(spark, folder):
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
     lang = language.document_languages(spark, folder).where("held_out").join(docs, "doc_id")
