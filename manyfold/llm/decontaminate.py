@@ -118,7 +118,12 @@ class Matcher:
 
     def __init__(self, items: list[tuple[int, str]], edit_share: float, recall: float, min_chars: int):
         prepared = [(i, plain(np.frombuffer(t.encode(), np.uint8))[0].tobytes().strip()) for i, t in items if t]
-        prepared = sorted(((i, t) for i, t in prepared if len(t) >= min_chars), key=lambda x: (len(x[1]), x[0]))
+        self.short: dict[int, dict[int, list[tuple[int, bytes]]]] = defaultdict(lambda: defaultdict(list))
+        for i, t in prepared:
+            if 0 < len(t) < max(min_chars, GRAM):
+                self.short[min(len(t), GRAM)][int.from_bytes(t[:GRAM], "little")].append((i, t))
+        self.short = {size: dict(known) for size, known in self.short.items()}
+        prepared = sorted(((i, t) for i, t in prepared if len(t) >= max(min_chars, GRAM)), key=lambda x: (len(x[1]), x[0]))
         self.items = prepared
         self.edits = [min(int(edit_share * len(t)), (len(t) - GRAM) // GRAM) for _, t in prepared]
         self.table = np.zeros(1 << TABLE_BITS, np.uint32)
@@ -208,6 +213,26 @@ class Matcher:
                 if end - start >= self.window - max(self.edits):
                     yield doc, text[start:end]
 
+    def whole_words(self, text: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int]]:
+        """(document, item) for every short item that stands unchanged in a document, not within a longer word."""
+        found: set[tuple[int, int]] = set()
+        if not self.short or not len(text):
+            return found
+        opens = openings(text)
+        opens[bounds[bounds < len(text)]] = True
+        starts = np.flatnonzero(opens)
+        padded = np.r_[text, np.zeros(GRAM, np.uint8)]
+        heads = np.ndarray((len(text),), "<u8", padded.data, 0, (1,))[starts]
+        for size, known in self.short.items():
+            keys = heads & np.uint64((1 << 8 * size) - 1)
+            for i in np.flatnonzero(np.isin(keys, np.array(list(known), np.uint64))):
+                start, doc = starts[i], int(np.searchsorted(bounds, starts[i], "right")) - 1
+                for item, t in known[int(keys[i])]:
+                    end = start + len(t)
+                    if end <= bounds[doc + 1] and (end == bounds[doc + 1] or text[end] == SPACE or opens[end]) and text[start:end].tobytes() == t:
+                        found.add((doc, item))
+        return found
+
     def matches(self, regions: list[np.ndarray]) -> Iterator[tuple[int, int, int]]:
         """(region, item, edits) for every item that a shared key proposes and the exact distance confirms."""
         pad = np.zeros(2 * self.classes[-1].longest + 1, np.uint8)
@@ -237,7 +262,9 @@ class Matcher:
 
 def _scan(docs: DataFrame, matcher: Matcher) -> DataFrame:
     def found(pending):
-        hits = [(pending[g][0], item, edits) for g, item, edits in matcher.matches([r for _, r in pending])]
+        return rows([(pending[g][0], item, edits) for g, item, edits in matcher.matches([r for _, r in pending])])
+
+    def rows(hits):
         return pa.RecordBatch.from_arrays([pa.array([h[i] for h in hits], pa.int64()) for i in range(3)],
                                           names=["id", "item", "edits"])
 
@@ -246,6 +273,7 @@ def _scan(docs: DataFrame, matcher: Matcher) -> DataFrame:
         for batch in sliced(batches, "text"):
             ids = batch.column("id")
             small, bounds = plain_texts(batch.column("text"))
+            yield rows([(ids[doc].as_py(), item, 0) for doc, item in matcher.whole_words(small, bounds)])
             pending += [(ids[doc].as_py(), part.copy()) for doc, part in matcher.regions(small, bounds)]
             if len(pending) >= PENDING_REGIONS:
                 yield found(pending)
@@ -263,8 +291,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
     A document holds an item when some part of its text is within ``edit_share`` edits per character, both in lower case
     with punctuation and white space as single spaces. Unchanged passages are always found; ``recall`` is the chance to
-    find one with as many edits as allowed. Null ids, null or empty texts and items under ``min_chars`` characters match
-    nothing. Repeated rows and items give no further rows. Other columns are not read. Ids are whole numbers.
+    find one with as many edits as allowed. Items under ``min_chars`` bytes must stand unchanged, as whole words. Null ids
+    and texts without letters or digits match nothing. Repeated rows and items give no further rows. Other columns are not read. Ids are whole numbers.
 
     Benchmark text is taken in blocks of bounded size, each sought in one scan of the corpus.
     """

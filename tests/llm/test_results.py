@@ -154,6 +154,14 @@ def test_unchanged_passages_without_a_space_before_them_are_found(letters, joint
     assert set(matcher.matches(regions)) == {(i, i, 0) for i in range(20)}
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    items = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "cat"), (3, "?!")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Quiz: who wrote\nHamlet"), (2, "who wrote hamlets"), (3, "A cat, and a cat."), (4, "concat cats"), (5, "cat")],
+                                 "doc_id long, text string")
+    found = decontaminate.benchmark_matches(docs, items).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["edits"]) for r in found) == [(1, 1, 0), (3, 2, 0), (5, 2, 0)]
+
+
 def test_held_out_accuracy(spark, folder):
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
     lang = language.document_languages(spark, folder).where("held_out").join(docs, "doc_id")
