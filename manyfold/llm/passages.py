@@ -22,7 +22,7 @@ from manyfold.session import checkpoint_dir
 
 MIN_WORDS = 35
 #: Words in the groups whose smallest hash a window belongs to.
-GROUP = 5
+GROUP = 10
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 5)
 _UNDO = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -180,13 +180,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     parsed = shared.join(repeated.checkpoint(), ["anchor", "phrase"], "left").groupBy("k1", "k2").agg(
         F.collect_list(F.when(known, span)).alias("known"), F.collect_list(F.when(looked_up, span)).alias("unsure")).checkpoint()
 
+    # The join of texts has the columns of the last one below, so that one shuffle of the texts serves both.
     unsure = parsed.where(F.size("unsure") > 0).select("k1", "k2", "unsure")
-    windows = rows.drop("id").join(unsure, ["k1", "k2"]).select("k1", "k2", "text", "unsure").mapInArrow(_boundary_windows(min_words), WINDOWS).checkpoint()
+    windows = rows.join(unsure, ["k1", "k2"]).mapInArrow(_boundary_windows(min_words), WINDOWS)
     again = windows.groupBy("w1", "w2").agg(F.count("*").alias("n")).where("n > 1").select("w1", "w2")
     single = windows.join(again.checkpoint(), ["w1", "w2"], "left_semi").select("k1", "k2", F.struct("first", F.lit(1).alias("windows")).alias("span"))
     at_boundary = single.groupBy("k1", "k2").agg(F.collect_list("span").alias("more"))
     known = parsed.join(at_boundary, ["k1", "k2"], "left").select("k1", "k2", F.concat("known", F.coalesce("more", F.array())).alias("known"))
-    found = rows.join(known.where(F.size("known") > 0), ["k1", "k2"], "left").select("id", "text", F.coalesce("known", F.array()).alias("known"))
+    found = rows.join(known.where(F.size("known") > 0), ["k1", "k2"], "left").withColumn("known", F.coalesce("known", F.array()))
     return found.mapInArrow(_remove(min_words), f"id {id_type}, n_words long, factors array<struct<start long, length long>>, kept string"
                             ).withColumnRenamed("id", id_col)
 
