@@ -21,8 +21,6 @@ from manyfold.llm.text import sliced
 from manyfold.session import checkpoint_dir
 
 MIN_WORDS = 35
-#: Words in the groups whose smallest hash a window belongs to.
-GROUP = 10
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 5)
 _UNDO = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -63,11 +61,13 @@ class Words:
 
 def _cut(words: Words, size: int) -> tuple[np.ndarray, ...]:
     """Phrases of all texts: text, first window, number of windows, anchor, whether the anchor is in it more than once."""
-    width, total = size - GROUP + 1, int(words.lengths.sum())
+    # Long groups seldom recur by chance, short ones make long phrases.
+    group_words, total = max(1, 2 * size // 7), int(words.lengths.sum())
+    width = size - group_words + 1
     text = np.flatnonzero(words.lengths >= size)
     if not len(text):
         return (np.zeros(0, np.int64),) * 5
-    group = words.hashes(np.arange(total - GROUP + 1), np.arange(GROUP, total + 1))
+    group = words.hashes(np.arange(total - group_words + 1), np.arange(group_words, total + 1))
     least, reach = group, 1
     while 2 * reach <= width:
         least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach
@@ -158,8 +158,6 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     Words are runs of characters other than ASCII white space. Null and empty texts have none. A repeated row counts as a
     document of its own. An empty table gives an empty one; other columns are not read.
     """
-    if min_words < 2 * GROUP:
-        raise ValueError(f"passages need {2 * GROUP} words at least")
     checkpoint_dir(docs.sparkSession)
     id_type = docs.schema[id_col].dataType.simpleString()
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
@@ -183,8 +181,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     # The join of texts has the columns of the last one below, so that one shuffle of the texts serves both.
     unsure = parsed.where(F.size("unsure") > 0).select("k1", "k2", "unsure")
     windows = rows.join(unsure, ["k1", "k2"]).mapInArrow(_boundary_windows(min_words), WINDOWS)
-    again = windows.groupBy("w1", "w2").agg(F.count("*").alias("n")).where("n > 1").select("w1", "w2")
-    single = windows.join(again.checkpoint(), ["w1", "w2"], "left_semi").select("k1", "k2", F.struct("first", F.lit(1).alias("windows")).alias("span"))
+    again = windows.groupBy("w1", "w2").agg(F.count("*").alias("n")).where("n > 1").select(F.col("w1").alias("v1"), F.col("w2").alias("v2"))
+    # With the second half as a plain condition, both sides are shuffled by the first, and a very common window can be split.
+    same = (F.col("w1") == F.col("v1")) & (F.col("w2").bitwiseXOR(F.col("v2")) == 0)
+    single = windows.join(again, same, "left_semi").select("k1", "k2", F.struct("first", F.lit(1).alias("windows")).alias("span"))
     at_boundary = single.groupBy("k1", "k2").agg(F.collect_list("span").alias("more"))
     known = parsed.join(at_boundary, ["k1", "k2"], "left").select("k1", "k2", F.concat("known", F.coalesce("more", F.array())).alias("known"))
     found = rows.join(known.where(F.size("known") > 0), ["k1", "k2"], "left").withColumn("known", F.coalesce("known", F.array()))
