@@ -16,7 +16,7 @@ def by_key(df):
     return {(r.dataset, r.row_no, r.model_id): pytest.approx(r.proba) for r in df.collect()}
 
 
-def test_held_out_predictions_come_from_models_that_did_not_see_the_row(spark):
+def test_held_out_predictions_come_from_models_that_did_not_see_the_row(spark, monkeypatch):
     rows = _noisy_rows(spark, ["a", "b"]).persist()
     params = replace(boosting.DEPTHWISE, n_trees=3, max_depth=3)
     specs = [boosting.ModelSpec(i, ds, params, fold) for i, (ds, fold) in enumerate([("a", 0), ("a", 2), ("b", 1)])]
@@ -24,7 +24,8 @@ def test_held_out_predictions_come_from_models_that_did_not_see_the_row(spark):
     everywhere = boosting.fit(rows, specs).predict(rows).join(rows.select("dataset", "row_no", "fold"), ["dataset", "row_no"])
     want = {(r.dataset, r.row_no, r.model_id): r.proba for r in everywhere.collect() if r.fold == left_out[r.model_id]}
     assert want == by_key(boosting.held_out_predictions(rows, specs))
-    assert want == by_key(boosting.held_out_predictions(rows, specs, task_cells=0))
+    monkeypatch.setattr(boosting, "MODELS_AT_ONCE", 2)
+    assert want == by_key(boosting.held_out_predictions(rows, specs))
 
 
 def test_candidates_are_ranked_and_the_first_best_is_refitted(spark, folder, tmp_path):
