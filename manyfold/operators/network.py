@@ -1,27 +1,27 @@
 """Small feed-forward networks trained per dataset as Spark jobs.
 
-Training is seeded, shuffled mini-batch Adam. A dataset of up to ``SHARD_CELLS`` numbers is
-one shard, and one task runs all its epochs; many datasets train side by side in one pass.
-A larger one is cut into shards, one task each. Every epoch is then one pass from the same
-weights, whose results are averaged by row count (McMahan et al. 2017). Only weights and
-Adam moments (a few thousand numbers per dataset and shard) reach the Spark driver.
+Training is seeded, shuffled mini-batch Adam. The rows of every dataset, whatever its size, are
+dealt to shards of about ``SHARD_ROWS``. An epoch is one pass for all datasets together: every shard
+trains from the same weights, and Spark adds up what comes out, weighted by rows (McMahan et al.
+2017). Only the sums, a few thousand numbers per dataset, reach the Spark driver.
 """
 
 from __future__ import annotations
 
 import math
-import pickle
 import zlib
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Rows x inputs that one task trains on.
-SHARD_CELLS = 10_000_000
-STATE_SCHEMA = "dataset string, rows long, losses array<double>, state binary"
+#: Rows of a dataset that train together.
+SHARD_ROWS = 50_000
+#: Weights are added up in units of 1 / GRAIN, so that their sum does not depend on the order.
+GRAIN = float(1 << 40)
+STATE_SCHEMA = "dataset string, place int, value long"
 PRED_SCHEMA = "dataset string, row_no long, proba double"
 
 
@@ -115,36 +115,38 @@ def _inputs(dataset: str, x: pd.Series) -> np.ndarray:
     return inputs
 
 
-def _train(rows: DataFrame, states: dict, p: NetParams, epochs: range) -> dict:
-    """Run the epochs on every shard of the datasets in ``states``; (rows, losses, state) of each shard by dataset."""
-    bc = rows.sparkSession.sparkContext.broadcast(states)
+def _flat(state: tuple, loss: float) -> np.ndarray:
+    ws, m, v, t = state
+    # Second moments are tiny, so their roots are averaged.
+    return np.concatenate([[loss, t], *[layer.ravel() for part in (ws, m, map(np.sqrt, v)) for layer in part]])
+
+
+def _shaped(values: np.ndarray, like: list) -> tuple[tuple, float]:
+    """The state and loss that ``_flat`` laid out."""
+    cuts = np.cumsum([layer.size for layer in like * 3])[:-1]
+    layers = [x.reshape(layer.shape) for x, layer in zip(np.split(values[2:], cuts), like * 3)]
+    n = len(like)
+    return (layers[:n], layers[n:2 * n], [layer ** 2 for layer in layers[2 * n:]], float(values[1])), float(values[0])
+
+
+def _train(rows: DataFrame, states: dict, totals: dict, p: NetParams, epoch: int) -> dict:
+    """One epoch on every shard of every dataset: the mean state and loss by dataset."""
+    bc = rows.sparkSession.sparkContext.broadcast((states, totals))
 
     def train_shard(key, pdf):
         ds, shard = key
         pdf = pdf.sort_values("row_no")
         X, y = _inputs(ds, pdf["x"]), pdf["label"].to_numpy(np.float64)
-        ws, m, v, t = bc.value[ds]
-        state, losses = (list(ws), list(m), list(v), t), []
-        for epoch in epochs:
-            rng = np.random.default_rng([p.seed, epoch, shard, zlib.crc32(ds.encode())])
-            state, loss = run_epoch(state, X, y, rng, p)
-            losses.append(loss)
-        return pd.DataFrame({"dataset": [ds], "rows": [len(y)], "losses": [losses], "state": [pickle.dumps(state)]})
-
-    done: dict[str, list] = {}
-    chosen = rows.where(F.col("dataset").isin(list(states)))
-    for r in chosen.groupBy("dataset", "shard").applyInPandas(train_shard, STATE_SCHEMA).collect():
-        done.setdefault(r.dataset, []).append((r.rows, r.losses, pickle.loads(r.state)))
+        (ws, m, v, t), total = bc.value[0][ds], bc.value[1][ds]
+        rng = np.random.default_rng([p.seed, epoch, shard, zlib.crc32(ds.encode())])
+        values = _flat(*run_epoch((list(ws), list(m), list(v), t), X, y, rng, p))
+        return pd.DataFrame({"dataset": ds, "place": np.arange(len(values), dtype=np.int32),
+                             "value": np.rint(values * (len(y) / total) * GRAIN).astype(np.int64)})
+
+    sums = rows.groupBy("dataset", "shard").applyInPandas(train_shard, STATE_SCHEMA).groupBy("dataset", "place").agg(F.sum("value").alias("value"))
+    found = sums.toPandas().sort_values(["dataset", "place"])
     bc.unpersist()
-    return done
-
-
-def _average(parts: list) -> tuple:
-    """One state from those of all shards, weighted by rows."""
-    total = sum(n for n, _, _ in parts)
-    mean = lambda j: [sum(n * layer for n, layer in zip([n for n, _, _ in parts], layers)) / total
-                      for layers in zip(*[state[j] for _, _, state in parts])]
-    return mean(0), mean(1), mean(2), max(state[3] for _, _, state in parts)
+    return {ds: _shaped(part["value"].to_numpy() / GRAIN, states[ds][0]) for ds, part in found.groupby("dataset")}
 
 
 @dataclass
@@ -171,36 +173,45 @@ class Network:
                     yield pd.concat(parts)
         return rows.select("dataset", "row_no", "x").mapInPandas(fn, PRED_SCHEMA)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write one row per dataset: its weights, layer by layer, and the training loss of every epoch."""
+        rows = [(ds, [w.ravel().tolist() for w in ws], [list(w.shape) for w in ws], self.history[ds]) for ds, ws in self.weights.items()]
+        spark.createDataFrame(rows, MODEL_SCHEMA).write.parquet(path)
+
+
+MODEL_SCHEMA = "dataset string, weights array<array<double>>, shapes array<array<int>>, losses array<double>"
+
+
+def load(spark: SparkSession, path: str, params: NetParams = NetParams()) -> Network:
+    """The networks that ``Network.save`` wrote, ready for scoring."""
+    rows = spark.read.schema(MODEL_SCHEMA).parquet(path).collect()
+    return Network(params, {r.dataset: [np.array(w).reshape(shape) for w, shape in zip(r.weights, r.shapes)] for r in rows},
+                   {r.dataset: r.losses for r in rows})
+
 
-def fit(design: DataFrame, p: NetParams = NetParams(), shard_cells: int = SHARD_CELLS) -> Network:
+def fit(design: DataFrame, p: NetParams = NetParams(), shard_rows: int = SHARD_ROWS) -> Network:
     """Train one network per dataset on rows: dataset, row_no, label, x (array<double>, no nulls).
 
-    The result depends on a dataset's own rows only, not on other datasets, batches or partitions.
+    The result depends on a dataset's own rows only, not on other datasets, batches or partitions. ``history`` holds the
+    mean training loss of every epoch.
     """
-    design = design.select("dataset", "row_no", F.col("label").cast("double").alias("label"), "x").persist()
     sizes = {r.dataset: (r.w, r.n) for r in design.groupBy("dataset").agg(
         F.max(F.size("x")).alias("w"), F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
         return Network(params=p, weights={}, history={})
-    shards = {ds: max(1, math.ceil(n * w / shard_cells)) for ds, (w, n) in sizes.items()}
+    shards = {ds: math.ceil(n / shard_rows) for ds, (_, n) in sizes.items()}
     shards_of = F.create_map(*[F.lit(x) for pair in shards.items() for x in pair])[F.col("dataset")]
     # A fixed number of partitions keeps adaptive execution from putting all small datasets into one task.
-    rows = (design.withColumn("shard", F.pmod(F.xxhash64("row_no"), shards_of))
-            .repartition(max(4 * design.sparkSession.sparkContext.defaultParallelism, max(shards.values())),
-                         "dataset", "shard").persist())
-    states = {}
+    tasks = min(sum(shards.values()), max(design.sparkSession.sparkContext.defaultParallelism, max(shards.values())))
+    rows = (design.select("dataset", "row_no", F.col("label").cast("double").alias("label"), "x", F.pmod(F.xxhash64("row_no"), shards_of).alias("shard"))
+            .repartition(tasks, "dataset", "shard").persist())
+    states, history = {}, {ds: [] for ds in sizes}
     for ds, (w, _) in sorted(sizes.items()):
         ws = init_weights([w, *p.hidden, 1], np.random.default_rng([p.seed, zlib.crc32(ds.encode())]))
         states[ds] = (ws, [np.zeros_like(a) for a in ws], [np.zeros_like(a) for a in ws], 0)
-    history = {ds: [] for ds in states}
-    for group, steps in (([ds for ds in states if shards[ds] == 1], [range(p.epochs)]),
-                         ([ds for ds in states if shards[ds] > 1], [range(e, e + 1) for e in range(p.epochs)])):
-        for epochs in steps if group else []:
-            for ds, parts in _train(rows, {ds: states[ds] for ds in group}, p, epochs).items():
-                parts.sort(key=lambda part: (part[0], part[1]))
-                states[ds] = _average(parts)
-                total = sum(n for n, _, _ in parts)
-                history[ds] += [sum(n * losses[i] for n, losses, _ in parts) / total for i in range(len(epochs))]
+    for epoch in range(p.epochs):
+        for ds, (state, loss) in _train(rows, states, {ds: n for ds, (_, n) in sizes.items()}, p, epoch).items():
+            states[ds] = state
+            history[ds].append(loss)
     rows.unpersist()
-    design.unpersist()
     return Network(params=p, weights={ds: state[0] for ds, state in states.items()}, history=history)

@@ -47,12 +47,12 @@ def test_training_depends_on_own_rows_only(spark):
     rows = [(ds, i, int(x.sum() > 0), x.tolist()) for ds in "ab" for i, x in enumerate(rng.normal(size=(90, 2)))]
     df = spark.createDataFrame(rows, "dataset string, row_no long, label int, x array<double>")
     params = NetParams(epochs=3)
-    for cells in (network.SHARD_CELLS, 60):
-        both = network.fit(df, params, shard_cells=cells)
+    for shard in (network.SHARD_ROWS, 30):
+        both = network.fit(df, params, shard_rows=shard)
         batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
         try:
-            alone = network.fit(df.where("dataset = 'a'").repartition(5), params, shard_cells=cells)
+            alone = network.fit(df.where("dataset = 'a'").repartition(5), params, shard_rows=shard)
         finally:
             spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
         assert all(np.array_equal(x, y) for x, y in zip(both.weights["a"], alone.weights["a"]))
