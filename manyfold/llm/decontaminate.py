@@ -196,8 +196,9 @@ class Matcher:
         This loses no passage within the edit bound, since that keeps at least ``least`` grams in some stretch of
         ``window`` bytes.
         """
-        if len(text) < self.window or not self.items:
+        if not self.items:
             return
+        text = np.r_[text, np.zeros(self.window, np.uint8)]  # so that texts shorter than any item have a window too
         seen = np.zeros(len(text) + 1, np.int32)
         np.cumsum(self.table[grams(text)] > 0, out=seen[1:len(text) - GRAM + 2])
         seen[len(text) - GRAM + 2:] = seen[len(text) - GRAM + 1]
@@ -207,7 +208,7 @@ class Matcher:
         reach = len(self.items[-1][1]) + max(self.edits)
         for part in np.split(dense, np.flatnonzero(np.diff(dense) > reach) + 1):
             first = np.searchsorted(bounds, part[0], "right") - 1
-            last = np.searchsorted(bounds, part[-1] + self.window, "left")
+            last = min(np.searchsorted(bounds, part[-1] + self.window, "left"), len(bounds) - 1)
             for doc in range(first, last):
                 start, end = max(bounds[doc], part[0] - reach), min(bounds[doc + 1], part[-1] + self.window + reach)
                 if end - start >= self.window - max(self.edits):

@@ -51,11 +51,17 @@ def _emails(text: str) -> Iterator[Span]:
         at = text.find("@", max(at + 1, done))
 
 
+def _is_octet(part: str) -> bool:
+    """Whether ASCII digits alone make a number of at most 255, with any number of zeros before it."""
+    value = part.lstrip("0")
+    return part.isascii() and part.isdigit() and len(value) < 4 and int(value or 0) < 256
+
+
 def rule_spans(text: str) -> list[Span]:
     """What the rules find, kinds apart, in order of start and then kind."""
     found = list(_emails(text))
     if _SIGN.search(text):
-        found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(_is_octet(p) for p in m[0].split("."))]
         found += [(m.start(), 2, m.end()) for m in _CARD.finditer(text)
                   if 12 <= len(d := _digits(m[0])) <= 19 and passes_luhn(d)]
         found += [(m.start(), 3, m.end()) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
@@ -95,7 +101,7 @@ def span_features(text: str, start: int, end: int) -> list[float]:
     digits, parts = _digits(span), span.split(".")
     n, marks = len(digits), set(span) - set("0123456789")
     before, after = text[start - 1:start], text[end:end + 1]
-    address = len(parts) == 4 and all(p.isdigit() and len(p) < 4 and int(p) < 256 for p in parts)
+    address = len(parts) == 4 and all(len(p) < 4 and _is_octet(p) for p in parts)
     mail = _DOMAIN.search(span)
     return [1.0, n / 10, "@" in span, bool(mail) and mail.start() > 0 and mail.end() == len(span), address, len(parts) == 4 and not address,
             marks <= {" ", "-"} and 12 <= n <= 19, 12 <= n <= 19 and marks <= {" ", "-"} and passes_luhn(digits),
@@ -114,7 +120,7 @@ def segments(text: str, start: int, end: int) -> tuple[list[int], list[tuple[int
                 if text[bounds[j] - 1].isalnum() and _SIGN.search(text, bounds[i], bounds[j]):
                     places.append((i, j))
                     features.append(span_features(text, bounds[i], bounds[j]))
-    return bounds, places, np.array(features, float).reshape(len(places), -1)
+    return bounds, places, np.array(features, float)
 
 
 def best_segments(text: str, start: int, end: int, weights: np.ndarray) -> list[Span]:

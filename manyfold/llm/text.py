@@ -92,8 +92,11 @@ def shape_features(text: pa.Array) -> np.ndarray:
 
 
 def words_of(text: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Lower-cased runs of letters of all texts in a row, and the index of the text that each came from."""
-    spaced = pc.replace_substring_regex(pc.utf8_lower(text), r"[^\p{L}\p{M}]+", " ")
+    """Lower-cased runs of letters of all texts in a row, and the index of the text that each came from.
+
+    Combining marks count only after a letter.
+    """
+    spaced = pc.replace_substring_regex(pc.utf8_lower(text), r"[^\p{L}\p{M}]+\p{M}*|^\p{M}+", " ")
     return _split(spaced)
 
 

@@ -1,5 +1,7 @@
 """Every text operator on nulls, empty and very long texts, repeated rows, clashing column names and empty tables."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ PROSE = "the cat sat on the mat and looked at the dog while the rain fell on the
 LONG = "word " * 40_000
 SCHEMA = "doc_id long, text string, lang string, source string, id long, fp string, key string, bucket string, spans string, word string"
 ROWS = [(1, None), (2, ""), (3, PROSE), (4, PROSE.upper()), (5, LONG), (6, "x" * 150_000), (7, "7" * 50_000), (8, "\n\n\n"), (9, PROSE), (9, PROSE),
-        (10, "a@" * 20_000), (11, "ünï ©ode \U0001f600 " * 5)]
+        (10, "a@" * 20_000), (11, "ünï ©ode \U0001f600 " * 5),
+        (12, "from 1.2.3².4 or ١.٢.٣.٤ to 1.2.3.\u0968"), (13, "0" * 5_000 + ".1.2.3 " + "9" * 5_000), (14, "\u0301 \u0301\u0302")]
 
 
 def odd_rows(spark):
@@ -71,3 +74,18 @@ def test_archives_of_odd_pages(spark, tmp_path):
     assert rows[4]["url_key"] == rows[5]["url_key"] == "org,a)/"
     warc.write_archives(pages.where("false"), str(tmp_path / "none"), at)
     assert warc.merged_index(warc.read_archives(spark, str(tmp_path / "none"))).count() == 0
+
+
+def test_random_characters_stop_no_operator(spark):
+    rng = random.Random(12)
+    kinds = ["0123456789²³٣५", ".@-+() ", "aZé\u0301ßİı", "\n\r\t\x00\x0b\x85\u2028", "中の\U0001f600\ufeff", "=:\"'_/"]
+    texts = ["".join(rng.choice(rng.choice(kinds)) for _ in range(rng.randint(1, 60))) for _ in range(400)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string").persist()
+    for name, operator in OPERATORS.items():
+        assert operator(docs).count() == len(texts), name
+
+
+def test_marks_alone_have_no_language(spark):
+    docs = odd_rows(spark).union(odd_rows(spark).where("doc_id = 3").withColumn("lang", F.lit("en")))
+    found = {r["doc_id"]: r["lang_pred"] for r in languages(docs).collect()}
+    assert found[14] == found[8] == found[7] == language.UNKNOWN != found[3]

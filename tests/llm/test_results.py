@@ -144,6 +144,15 @@ def test_passages_with_all_allowed_edits_are_found(size):
     assert found <= {(i, i) for i in range(60)} and len(found) >= 54
 
 
+def test_matches_do_not_depend_on_the_other_documents(spark):
+    item = "what is the largest planet that circles the sun, and how many moons has it got"
+    edited = item.replace("largest", "larges").replace("moons", "moon")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    for more in ([], [(2, "some other text " * 50)]):
+        found = decontaminate.benchmark_matches(spark.createDataFrame([(1, edited), *more], "doc_id long, text string"), items).collect()
+        assert [(r["doc_id"], r["item_id"], r["edits"]) for r in found] == [(1, 1, 2)]
+
+
 @pytest.mark.parametrize("letters, joint", [("天地玄黄宇宙洪荒日月盈昃辰宿列张寒来暑往", ""), ("etaoinshrdlu ", "\u2014"), ("etaoinshrdlu ", "\u00ab")])
 def test_unchanged_passages_without_a_space_before_them_are_found(letters, joint):
     rng = random.Random(11)
