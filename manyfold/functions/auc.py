@@ -44,18 +44,25 @@ def grouped_auc(df: DataFrame, keys: Sequence[str], score: str = "score",
 
 
 def binned_auc(df: DataFrame, keys: Sequence[str], score: str = "score",
-               label: str = "label", bins: int = 1 << 12) -> DataFrame:
-    """Approximate AUC from bins whose width follows the distance to 0 or to 1, whichever is nearer.
+               label: str = "label", steps: int = 11) -> DataFrame:
+    """Approximate AUC from the quantiles of each group's own scores, 2 ** ``steps`` - 1 cuts at most.
 
-    Every power of two of that distance has ``bins`` bins, so scores keep their order however small
-    they or their complements are. Pairs inside one bin count one half, so the error is at most half
-    the share of pairs sharing a bin. The class counts are exact.
+    Scores between two cuts share a bin, and so do scores equal to a cut. Pairs inside one bin count one half, which is
+    exact for equal scores. Every other bin holds about one in 2 ** ``steps`` scores, so the error is at most half of
+    that share divided by the share of the larger class, whatever the scores are: below 0.001 by default, with the error of
+    the quantiles. The class counts are exact.
     """
-    x = F.col(score)
-    near = F.when(x <= 0.5, x).otherwise(1 - x)
-    unit = F.pow(F.lit(2.0), F.floor(F.log2(F.abs(near)))) / bins
-    low = F.when(near == 0, F.lit(0.0)).otherwise(F.floor(near / unit) * unit)
-    per_bin = df.groupBy(*keys, F.when(x <= 0.5, low).otherwise(1 - low).alias("score")).agg(
+    cuts = (1 << steps) - 1
+    quantiles = F.percentile_approx(score, F.array(*[F.lit((i + 1) / (cuts + 1)) for i in range(cuts)]), 20 * (cuts + 1))
+    groups = df.groupBy(*keys).agg(quantiles.alias("_cuts"))
+    renamed = groups.select(*[F.col(k).alias("_k_" + k) for k in keys], "_cuts")
+    rows = df.join(renamed, [df[k].eqNullSafe(renamed["_k_" + k]) for k in keys])
+    # A binary search counts the cuts below the score.
+    below = F.aggregate(F.array(*[F.lit(1 << i) for i in reversed(range(steps))]), F.lit(0),
+                        lambda found, step: F.when(F.get("_cuts", found + step - 1) < F.col(score), found + step).otherwise(found))
+    place = rows.withColumn("_below", below)
+    at_cut = F.coalesce(F.get("_cuts", F.col("_below")) == F.col(score), F.lit(False)).cast("int")
+    per_bin = place.groupBy(*keys, (2 * F.col("_below") + at_cut).cast("double").alias("score")).agg(
         F.sum(F.col(label)).cast("long").alias("_npos"),
         F.sum(1 - F.col(label)).cast("long").alias("_nneg"))
     return _finish(per_bin, keys)

@@ -352,9 +352,11 @@ def preprocess_fit_apply(spark: SparkSession, folder: str, numeric_fill: str = "
 def canonical_text(c: Column) -> Column:
     """Whole numbers are written as integers ('2.0' as '2'); missing as 'nan'."""
     v = to_double(c)
-    whole = (v % 1.0 == 0.0) & (F.abs(v) < 1e15)
+    whole = v % 1.0 == 0.0
+    # From 1e15 on, digits may be lost in a double, so those come from the text.
     return (F.when(c.isNull(), F.lit("nan"))
-            .when(whole, v.cast("long").cast("string"))
+            .when(whole & (F.abs(v) < 1e15), v.cast("long").cast("string"))
+            .when(whole, F.coalesce(c.try_cast("decimal(38,0)").cast("string"), c))
             .otherwise(c))
 
 
@@ -392,7 +394,8 @@ def aligned_columns(comp: Competition, roles: DataFrame | None = None) -> DataFr
     names = (lists.select("dataset", "name", (F.col("split") == "train").alias("t"),
                           (F.col("split") == "test").alias("s"))
              .groupBy("dataset", "name").agg(F.max("t").alias("in_train"), F.max("s").alias("in_test")))
-    train_pos = tr.select("dataset", F.col("tn").alias("name"), F.col("i").alias("train_i"))
+    # Two columns can make the same name, such as a_1 and the value 1 of a; it is one output column, at the first place.
+    train_pos = tr.groupBy("dataset", F.col("tn").alias("name")).agg(F.min("i").alias("train_i"))
     sorted_pos = row_position(names.select("dataset", "name"), ["dataset"], ["name"],
                               block=F.substring("name", 1, 2), name="sorted_i")
     out = (names.join(train_pos, ["dataset", "name"], "left")

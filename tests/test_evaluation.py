@@ -1,6 +1,8 @@
+import random
+
 import pytest
 
-from manyfold.functions.auc import binned_auc
+from manyfold.functions.auc import binned_auc, grouped_auc
 from manyfold.operators import early_stop as es
 from manyfold.operators import ensembles as en
 from manyfold.operators import evaluation as ev
@@ -73,3 +75,15 @@ def test_best_run_has_an_auc(spark, monkeypatch):
     runs = spark.createDataFrame([(1, "d", None), (2, "d", 0.6), (3, "d", 0.7), (4, "e", None)], "run_id long, dataset string, auc double")
     monkeypatch.setattr(ev, "run_auc", lambda *_: runs)
     assert {r.dataset: r.best_run for r in ev.dataset_difficulty(spark, "").collect()} == {"d": 3, "e": None}
+
+
+def test_binned_auc_is_close_for_any_scores(spark):
+    rng = random.Random(5)
+    kinds = {"close": lambda y: 0.3 + 1e-9 * (y + rng.random()), "heavy": lambda y: 0.3 if y == 0 and rng.random() < 0.9 else 0.3 - 1e-12 * rng.random(),
+             "rare": lambda y: round(rng.random() + y / 3, 2), "same": lambda y: 0.5, None: lambda y: rng.random() ** (9 - 5 * y)}
+    rows = [(k, f(y), y) for k, f in kinds.items() for y in [int(rng.random() < (0.01 if k == "rare" else 0.4)) for _ in range(6000)]]
+    table = spark.createDataFrame(rows, "k string, score double, label int").persist()
+    exact, found = ({r.k: r for r in auc(table, ["k"]).collect()} for auc in (grouped_auc, binned_auc))
+    assert len(found) == len(kinds)
+    for k, r in exact.items():
+        assert abs(found[k].auc - r.auc) < 0.002 and found[k].positives == r.positives and found[k].negatives == r.negatives
