@@ -207,10 +207,10 @@ def write_csv_folder(lines: DataFrame, root: str) -> None:
 def import_csv_folder(spark: SparkSession, root: str, out_dir: str) -> None:
     """Turn a competition folder of CSV files into the tables that all jobs read: ``out_dir``/<table>.parquet.
 
-    The row_no of a line is its place in its file. Tables that exist already are replaced.
+    The row_no of a line is its place in its file. None of the tables may exist yet.
     """
     out_dir = out_dir.rstrip("/")
-    read_csv_folder(spark, root).write.mode("overwrite").parquet(f"{out_dir}/csv_lines.parquet")
+    read_csv_folder(spark, root).write.parquet(f"{out_dir}/csv_lines.parquet")
     lines = spark.read.parquet(f"{out_dir}/csv_lines.parquet")
     parts = F.split(_decoded(F.col("path")), "/")
     listing = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/*/*").select("path", "modificationTime").select(
@@ -218,8 +218,8 @@ def import_csv_folder(spark: SparkSession, root: str, out_dir: str) -> None:
     headers = lines.where("line = -1").select("dataset", "file", F.col("cells").alias("header"))
     listing.join(headers, ["dataset", "file"], "left").select(
         F.concat_ws("/", F.lit("competition"), "dataset", "file").alias("path"), "modified_at", "header"
-    ).write.mode("overwrite").parquet(f"{out_dir}/data_files.parquet")
+    ).write.parquet(f"{out_dir}/data_files.parquet")
     for table, file, cells in (("train_rows", "X_train.csv", F.col("cells")), ("test_rows", "X_test.csv", F.col("cells")),
                                ("train_labels", "y_train.csv", F.get("cells", F.lit(0)).alias("y"))):
-        lines.where((F.col("file") == file) & (F.col("line") >= 0)).select("dataset", F.col("line").alias("row_no"), cells).write.mode(
-            "overwrite").parquet(f"{out_dir}/{table}.parquet")
+        lines.where((F.col("file") == file) & (F.col("line") >= 0)).select("dataset", F.col("line").alias("row_no"), cells).write.parquet(
+            f"{out_dir}/{table}.parquet")
