@@ -20,26 +20,45 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from manyfold.llm.text import SPACE, plain, plain_texts, sliced
 
+#: First bytes by which unchanged short items are looked up, and the shortest grams of the filter.
 GRAM = 8
+LONGEST_GRAM = 12
 SAMPLES = 6
-TABLE_BITS = 22
+#: The filter has at least sixteen places for each byte of benchmark text, within these powers of two.
+LEAST_BITS, MOST_BITS = 18, 27
 LENGTH_RATIO = 1.25
 #: Benchmark text that one scan of the corpus looks for at a time.
 BLOCK_BYTES = 16 << 20
-PENDING_REGIONS = 1000
+#: Bytes of windows that are walked at a time.
+WALK_BYTES = 8 << 20
 #: Whether each character below U+0800 is white space, punctuation or a symbol. Plain text has none of those in ASCII.
 SEPARATES = np.array([i > 127 and unicodedata.category(chr(i))[0] in "PSZ" for i in range(0x800)])
 #: Items of twice this many bytes or more are sought by pieces of about this size.
 PIECE = 250
+#: Bits of the filter; length classes beyond share the last one.
+CLASS_BITS = 16
 #: Edited copies, and repetitions for each, from which the number of repetitions follows.
 COPIES, TRIALS = 100, 128
 
-def grams(text: np.ndarray) -> np.ndarray:
-    """Table slots of all 8-byte grams, one for each start."""
-    if len(text) < GRAM:
+
+def gram_size(edit_share: float, min_chars: int) -> int:
+    """The longest grams, up to 12 bytes, of which an edited item of any length from ``min_chars`` on must keep one."""
+    edits = int(edit_share * min_chars)
+    more = math.inf if edit_share <= 0 else (edits + 1) / edit_share / (edits + 2)
+    return max(GRAM, int(min(LONGEST_GRAM, min_chars / (edits + 1), more)))
+
+
+def grams(text: np.ndarray, size: int, bits: int) -> np.ndarray:
+    """Places in a table of 2 ** ``bits`` of all grams of ``size`` (8 to 16) bytes, one for each start."""
+    if len(text) < size:
         return np.zeros(0, np.uint32)
-    words = np.ndarray((len(text) - GRAM + 1,), "<u8", np.ascontiguousarray(text).data, 0, (1,))
-    return ((words * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)).astype(np.uint32)
+    n, text = len(text) - size + 1, np.ascontiguousarray(text)
+    words = np.ndarray((n,), "<u8", text.data, 0, (1,)) * np.uint64(0x9E3779B97F4A7C15)
+    if size > 8:
+        words ^= words >> np.uint64(32)
+        words += np.ndarray((n,), "<u8", text.data, size - 8, (1,))
+        words *= np.uint64(0xD6E8FEB86659FD93)
+    return (words >> np.uint64(64 - bits)).astype(np.uint32)
 
 
 def openings(text: np.ndarray) -> np.ndarray:
@@ -107,10 +126,15 @@ class LengthClass:
 
     shortest: int
     longest: int
+    reach: int
     least_grams: int
     steps: np.ndarray
     seed: int
-    found: list[dict[int, list[int]]] = field(default_factory=list)
+    found: list[dict[int, list[tuple[int, int]]]]
+    known: list[np.ndarray] = field(init=False)
+
+    def __post_init__(self):
+        self.known = [np.array(sorted(keys), np.uint64) for keys in self.found]
 
 
 class Matcher:
@@ -124,9 +148,10 @@ class Matcher:
                 self.short[min(len(t), GRAM)][int.from_bytes(t[:GRAM], "little")].append((i, t))
         self.short = {size: dict(known) for size, known in self.short.items()}
         prepared = sorted(((i, t) for i, t in prepared if len(t) >= max(min_chars, GRAM)), key=lambda x: (len(x[1]), x[0]))
-        self.items = prepared
-        self.edits = [min(int(edit_share * len(t)), (len(t) - GRAM) // GRAM) for _, t in prepared]
-        self.table = np.zeros(1 << TABLE_BITS, np.uint32)
+        self.items, self.gram = prepared, gram_size(edit_share, min_chars)
+        self.edits = [self._allowed(t, edit_share) for _, t in prepared]
+        self.bits = min(max(sum(len(t) for _, t in prepared).bit_length() + 5, LEAST_BITS), MOST_BITS)
+        self.table = np.zeros(1 << self.bits, np.uint16)
         self.classes: list[LengthClass] = []
         pieces = sorted(((k, *cut) for k, (_, t) in enumerate(prepared) for cut in self._cuts(t)), key=lambda x: x[2] - x[1])
         members: list[tuple[int, int, int]] = []
@@ -135,13 +160,17 @@ class Matcher:
                 self._add_class(members, edit_share, recall)
                 members = []
             members.append(piece)
-        self.window = len(prepared[0][1]) if prepared else 0
-        self.least = min((math.ceil(self._shared(k) / math.ceil(len(t) / self.window))
-                          for k, (_, t) in enumerate(prepared)), default=0)
 
-    def _shared(self, k: int) -> int:
-        """Grams of an item that any text within its edit bound keeps: an edit spoils eight at most."""
-        return len(self.items[k][1]) - GRAM + 1 - GRAM * self.edits[k]
+    def _allowed(self, text: bytes, edit_share: float) -> int:
+        """The edit bound of a text, so that one of its grams at least is kept."""
+        return max(0, min(int(edit_share * len(text)), (len(text) - self.gram) // self.gram))
+
+    def _kept(self, text: bytes, edits: int) -> int:
+        """Grams of a text that any other within so many edits keeps: an edit spoils as many as a gram has bytes."""
+        return max(1, len(text) - self.gram + 1 - self.gram * edits)
+
+    def _grams(self, text: np.ndarray) -> np.ndarray:
+        return grams(text, self.gram, self.bits)
 
     @staticmethod
     def _cuts(text: bytes) -> list[tuple[int, int]]:
@@ -158,8 +187,8 @@ class Matcher:
 
     def _add_class(self, members: list[tuple[int, int, int]], edit_share: float, recall: float) -> None:
         texts = [self.items[k][1][start:end] for k, start, end in members]
-        edits = [min(int(edit_share * len(t)), (len(t) - GRAM) // GRAM) for t in texts]
-        seed, bit = len(self.classes), np.uint32(1 << min(len(self.classes), 31))
+        edits = [self._allowed(t, edit_share) for t in texts]
+        seed, bit = len(self.classes), np.uint16(1 << min(len(self.classes), CLASS_BITS - 1))
         length, rng = len(texts[0]), np.random.default_rng(len(self.classes))
         joined = lambda parts, rest: np.frombuffer(b"".join(t + rest for t in parts), np.uint8)
         begins = lambda parts: np.cumsum([0, *(len(t) + 2 * length for t in parts[:-1])])
@@ -177,10 +206,10 @@ class Matcher:
         found = [defaultdict(list) for _ in range(times)]
         for (k, start, end), row in zip(members, keys.tolist()):
             for r, key in enumerate(row):
-                found[r][key].append(k)
-            self.table[grams(np.frombuffer(self.items[k][1][start:end + GRAM - 1], np.uint8))] |= bit
-        least = min(len(t) - GRAM + 1 - GRAM * n for t, n in zip(texts, edits))
-        self.classes.append(LengthClass(length, len(texts[-1]), least, steps, seed, [dict(f) for f in found]))
+                found[r][key].append((k, start))
+            self.table[self._grams(np.frombuffer(self.items[k][1][start:end + self.gram - 1], np.uint8))] |= bit
+        least = min(self._kept(t, n) for t, n in zip(texts, edits))
+        self.classes.append(LengthClass(length, len(texts[-1]), len(texts[-1]) + max(edits), least, steps, seed, [dict(f) for f in found]))
 
     @staticmethod
     def _edited(text: bytes, edits: int, rng: np.random.Generator) -> bytes:
@@ -190,30 +219,6 @@ class Matcher:
             text[at:at + (kind != 0)] = b"" if kind == 1 else bytes([c])
         return bytes(text)
 
-    def regions(self, text: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """(document, part of its text) wherever enough 8-grams of benchmark items stand close together.
-
-        This loses no passage within the edit bound, since that keeps at least ``least`` grams in some stretch of
-        ``window`` bytes.
-        """
-        if not self.items:
-            return
-        text = np.r_[text, np.zeros(self.window, np.uint8)]  # so that texts shorter than any item have a window too
-        seen = np.zeros(len(text) + 1, np.int32)
-        np.cumsum(self.table[grams(text)] > 0, out=seen[1:len(text) - GRAM + 2])
-        seen[len(text) - GRAM + 2:] = seen[len(text) - GRAM + 1]
-        dense = np.flatnonzero(seen[self.window:] - seen[:-self.window] >= self.least)
-        if not len(dense):
-            return
-        reach = len(self.items[-1][1]) + max(self.edits)
-        for part in np.split(dense, np.flatnonzero(np.diff(dense) > reach) + 1):
-            first = np.searchsorted(bounds, part[0], "right") - 1
-            last = min(np.searchsorted(bounds, part[-1] + self.window, "left"), len(bounds) - 1)
-            for doc in range(first, last):
-                start, end = max(bounds[doc], part[0] - reach), min(bounds[doc + 1], part[-1] + self.window + reach)
-                if end - start >= self.window - max(self.edits):
-                    yield doc, text[start:end]
-
     def whole_words(self, text: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int]]:
         """(document, item) for every short item that stands unchanged in a document, not within a longer word."""
         found: set[tuple[int, int]] = set()
@@ -234,53 +239,69 @@ class Matcher:
                         found.add((doc, item))
         return found
 
-    def matches(self, regions: list[np.ndarray]) -> Iterator[tuple[int, int, int]]:
-        """(region, item, edits) for every item that a shared key proposes and the exact distance confirms."""
-        pad = np.zeros(2 * self.classes[-1].longest + 1, np.uint8)
-        text = np.concatenate([x for r in regions for x in (r, pad)])
-        begins = np.cumsum([0, *(len(r) + len(pad) for r in regions)])
+    def _windows(self, text: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[LengthClass, np.ndarray]]:
+        """Per length class, the starts of windows with as many grams of its pieces as an edited copy must keep."""
         opens = openings(text)
-        opens[begins[:-1]] = True
+        opens[bounds[bounds < len(text)]] = True
         opens = np.flatnonzero(opens)
-        slots = self.table[grams(text)]
-        pairs = set()
+        ends = bounds[np.searchsorted(bounds, opens, "right")]
+        slots = self.table[self._grams(text)]
+        seen = np.zeros(len(slots) + 1, np.int32)
         for place, c in enumerate(self.classes):
-            seen = np.r_[0, np.cumsum((slots >> np.uint32(min(place, 31))) & np.uint32(1), dtype=np.int64)]
-            end = np.minimum(opens + c.longest + c.longest // 8, len(seen) - 1)
-            starts = opens[seen[end] - seen[np.minimum(opens, len(seen) - 1)] >= c.least_grams]
-            if not len(starts):
-                continue
-            keys = walk_keys(text, starts, c.steps, c.seed)
-            region = np.searchsorted(begins, starts, "right") - 1
-            for r, found in enumerate(c.found):
-                known = np.isin(keys[:, r], np.array(list(found), np.uint64))
-                pairs.update((int(g), k) for g, key in zip(region[known], keys[known, r].tolist()) for k in found[key])
-        for g, k in sorted(pairs):
-            edits = infix_distance(self.items[k][1], regions[g].tobytes())
-            if edits <= self.edits[k]:
-                yield g, self.items[k][0], edits
+            np.cumsum(slots & np.uint16(1 << min(place, CLASS_BITS - 1)) > 0, out=seen[1:])
+            last = np.minimum(np.minimum(opens + c.reach, ends), len(slots))
+            starts = opens[seen[last] - seen[np.minimum(opens, len(slots))] >= c.least_grams]
+            step = max(1, WALK_BYTES // (2 * c.longest + 1))
+            for at in range(0, len(starts), step):
+                yield c, starts[at:at + step]
 
+    def matches(self, text: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(document, item, edits) for every item that a shared key proposes and the exact distance confirms.
 
-def _scan(docs: DataFrame, matcher: Matcher) -> DataFrame:
-    def found(pending):
-        return rows([(pending[g][0], item, edits) for g, item, edits in matcher.matches([r for _, r in pending])])
+        A window ends with its document, so what a document holds does not depend on the others beside it.
+        """
+        if not self.items or not len(text):
+            return
+        places: dict[tuple[int, int], set[int]] = defaultdict(set)
+        for c, starts in self._windows(text, bounds):
+            docs = np.searchsorted(bounds, starts, "right") - 1
+            width = 2 * c.longest + 1
+            at = starts[:, None] + np.arange(width)
+            windows = np.where(at < bounds[docs + 1][:, None], text[np.minimum(at, len(text) - 1)], 0).astype(np.uint8)
+            keys = walk_keys(windows.ravel(), np.arange(len(starts)) * width, c.steps, c.seed)
+            for r, (known, found) in enumerate(zip(c.known, c.found)):
+                near = np.minimum(np.searchsorted(known, keys[:, r]), len(known) - 1)
+                for i in np.flatnonzero(known[near] == keys[:, r]):
+                    for k, offset in found[int(keys[i, r])]:
+                        places[int(docs[i]), k].add(int(starts[i]) - offset)
+        for (doc, k), begins in sorted(places.items()):
+            edits = min(infix_distance(self.items[k][1], text[start:end].tobytes())
+                        for start, end in self._stretches(k, sorted(begins), bounds[doc], bounds[doc + 1]))
+            if edits <= self.edits[k]:
+                yield doc, self.items[k][0], edits
 
-    def rows(hits):
-        return pa.RecordBatch.from_arrays([pa.array([h[i] for h in hits], pa.int64()) for i in range(3)],
-                                          names=["id", "item", "edits"])
+    def _stretches(self, k: int, begins: list[int], first: int, last: int) -> Iterator[tuple[int, int]]:
+        """The parts of a document around the places where an item may begin; those that overlap are joined."""
+        slack = 2 * self.edits[k] + self.gram
+        start = end = None
+        for begin in begins:
+            low, high = max(first, begin - slack), min(last, begin + len(self.items[k][1]) + slack)
+            if end is not None and low > end:
+                yield start, end
+                start = None
+            start, end = low if start is None else start, high
+        yield start, end
 
+
+def _scan(docs: DataFrame, matcher: Matcher) -> DataFrame:
     def scan(batches):
-        pending = []
         for batch in sliced(batches, "text"):
             ids = batch.column("id")
-            small, bounds = plain_texts(batch.column("text"))
-            yield rows([(ids[doc].as_py(), item, 0) for doc, item in matcher.whole_words(small, bounds)])
-            pending += [(ids[doc].as_py(), part.copy()) for doc, part in matcher.regions(small, bounds)]
-            if len(pending) >= PENDING_REGIONS:
-                yield found(pending)
-                pending = []
-        if pending:
-            yield found(pending)
+            text, bounds = plain_texts(batch.column("text"))
+            hits = [*((doc, item, 0) for doc, item in matcher.whole_words(text, bounds)), *matcher.matches(text, bounds)]
+            yield pa.RecordBatch.from_arrays(
+                [ids.take(pa.array([h[0] for h in hits], pa.int64())), *(pa.array([h[i] for h in hits], pa.int64()) for i in (1, 2))],
+                names=["id", "item", "edits"])
 
     return docs.mapInArrow(scan, "id long, item long, edits long")
 

@@ -126,6 +126,11 @@ def test_edited_benchmark_passages_are_found(spark):
     assert all(r["item_id"] == r["doc_id"] % 50 and r["doc_id"] < 200 for r in found) and len(found) >= 190
 
 
+def in_a_row(texts):
+    parts = [t.encode() for t in texts]
+    return np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)])
+
+
 @pytest.mark.parametrize("size", [300, 3000])
 def test_passages_with_all_allowed_edits_are_found(size):
     rng = random.Random(10)
@@ -139,8 +144,7 @@ def test_passages_with_all_allowed_edits_are_found(size):
             text[at] = rng.choice(["", rng.choice("etaoin"), text[at] + "s"])
         return "".join(text)
 
-    regions = [np.frombuffer(f"{prose(400)} {edited(t)} {prose(400)}".encode(), np.uint8) for t in items]
-    found = {(g, k) for g, k, _ in matcher.matches(regions)}
+    found = {(doc, k) for doc, k, _ in matcher.matches(*in_a_row([f"{prose(400)} {edited(t)} {prose(400)}" for t in items]))}
     assert found <= {(i, i) for i in range(60)} and len(found) >= 54
 
 
@@ -159,8 +163,8 @@ def test_unchanged_passages_without_a_space_before_them_are_found(letters, joint
     prose = lambda n: "".join(rng.choices(letters, k=n)).strip()
     items = [" ".join(prose(90).split()) for _ in range(20)]
     matcher = decontaminate.Matcher(list(enumerate(items)), 0.05, 0.95, 40)
-    regions = [np.frombuffer(f"{prose(200)}{joint}{t}{joint}{prose(200)}".encode(), np.uint8) for t in items]
-    assert set(matcher.matches(regions)) == {(i, i, 0) for i in range(20)}
+    texts = in_a_row([f"{prose(200)}{joint}{t}{joint}{prose(200)}" for t in items])
+    assert set(matcher.matches(*texts)) == {(i, i, 0) for i in range(20)}
 
 
 def test_short_items_are_found_as_whole_words(spark):
