@@ -55,11 +55,12 @@ def constant_columns_table(comp: Competition) -> DataFrame:
         F.when(d == 1, F.col("value")).alias("value"))
 
 
-def category_vocab_table(comp: Competition, roles: DataFrame | None = None) -> DataFrame:
-    """dataset, pos, value, idx, lines: each distinct training value of each categorical column."""
+def category_vocab_table(comp: Competition, roles: DataFrame | None = None, lines: DataFrame | None = None) -> DataFrame:
+    """dataset, pos, value, idx, lines: each distinct value of each categorical column in the training lines, or in ``lines``."""
     roles = roles if roles is not None else roles_by_dtype(comp)
     cats = role_positions(roles, "categorical").select("dataset", "pos")
-    cells = long_cells(comp.train_lines.where("well_formed").select("dataset", "row_no", "cells"))
+    lines = comp.train_lines.where("well_formed") if lines is None else lines
+    cells = long_cells(lines.select("dataset", "row_no", "cells"))
     counts = (cells.join(cats, ["dataset", "pos"]).where(F.col("cell").isNotNull())
               .groupBy("dataset", "pos", F.col("cell").alias("value")).agg(F.count(F.lit(1)).alias("lines")))
     ranked = row_position(counts, ["dataset", "pos"], ["value"], block=F.substring("value", 1, 2), name="idx")

@@ -316,11 +316,12 @@ def one_hot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assemble(comp: Competition, numeric: str = "raw", fill: str = "mean", impute_categories: bool = False,
-             scope: str = "train", roles: DataFrame | None = None, lines: DataFrame | None = None) -> DataFrame:
+             scope: str = "train", roles: DataFrame | None = None, lines: DataFrame | None = None,
+             vocab_lines: DataFrame | None = None) -> DataFrame:
     """Feature vectors: the numeric block then dense one-hot blocks over training vocabularies.
 
     ``lines`` defaults to the well-formed lines of both splits; statistics are fitted
-    on its 'train' lines. A ``label`` column, when present, is carried along.
+    on its 'train' lines. Vocabularies come from all well-formed training lines, or from ``vocab_lines``. A ``label`` column, when present, is carried along.
     """
     roles = roles if roles is not None else roles_by_dtype(comp)
     nums = role_positions(roles, "numeric")
@@ -328,7 +329,7 @@ def assemble(comp: Competition, numeric: str = "raw", fill: str = "mean", impute
     lines = lines if lines is not None else comp.lines
     out = numeric_block(lines, nums, numeric, scope, fill=fill)
     fills = categorical_modes(lines, cats) if impute_categories else None
-    vocab = category_vocab_table(comp, roles)
+    vocab = category_vocab_table(comp, roles, vocab_lines)
     out = onehot_block(out, cats, vocab, fills)
     extra = ["label"] if "label" in lines.columns else []
     return out.select("dataset", "split", "row_no", *extra,
