@@ -44,6 +44,8 @@ def test_finished_fits_are_not_repeated(spark, tmp_path, monkeypatch):
     assert scores(specs[:2], ledger=ledger).items() <= want.items()
     assert scores(specs, ledger=ledger) == want == scores(specs, ledger=ledger)
     scores(specs, ledger=ledger, states={"b": "new files"})
+    again = scores([*specs, replace(specs[0], model_id=9)], ledger=ledger)
+    assert {key[:2]: p for key, p in again.items() if key[2] == 9} == {key[:2]: p for key, p in want.items() if key[2] == 0}
     assert fitted == [2, 1, 1]
 
 
