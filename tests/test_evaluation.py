@@ -87,3 +87,20 @@ def test_binned_auc_is_close_for_any_scores(spark):
     assert len(found) == len(kinds)
     for k, r in exact.items():
         assert abs(found[k].auc - r.auc) < 0.002 and found[k].positives == r.positives and found[k].negatives == r.negatives
+
+
+@pytest.mark.parametrize("query", [ev.auc_report, ev.approx_roc_auc, ev.hard_label_auc, ev.compare_experiments], ids=lambda q: q.__name__)
+def test_labels_are_not_sent_to_every_task(spark, tmp_path, query):
+    outputs = [(1, "mlp", "none/none", 0, "d", i, "oof", i % 2, i / 8) for i in range(8)]
+    spark.createDataFrame(outputs, "run_id long, model string, recipe string, candidate int, dataset string, row_no long, split string, "
+                          "fold int, proba double").write.parquet(f"{tmp_path}/model_outputs.parquet")
+    spark.createDataFrame([("d", i, str(i // 4)) for i in range(8)], "dataset string, row_no long, y string").write.parquet(
+        f"{tmp_path}/train_labels.parquet")
+    plan = query(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "row_no" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_auc_report_reads_its_rows_once(spark, folder):
+    plan = ev.auc_report(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("train_labels.parquet") == 1
