@@ -164,21 +164,13 @@ def numeric_block(lines: DataFrame, positions: DataFrame, method: str, scope: st
 
 
 def dense_vocab(vocab: DataFrame) -> DataFrame:
-    """Per dataset: a map from (pos, value) to its place in the one-hot block, and its width."""
+    """dataset, pos, values: each categorical column's training vocabulary in the order of its one-hot block."""
     n = vocab.count()
     if n > DENSE_VOCAB_LIMIT:
         raise ValueError(f"dense one-hot block of {n} columns exceeds {DENSE_VOCAB_LIMIT}; "
                          "use the index form (one_hot) instead")
-    keyed = vocab.select("dataset", "pos", "value", "idx")
-    offs = (keyed.groupBy("dataset", "pos").agg(F.count(F.lit(1)).alias("_w")))
-    offs = exclusive_prefix_sums(offs, ["dataset"], ["pos"], {"_w": F.col("_w")},
-                                 block=F.lit(0).cast("long"))
-    keyed = keyed.join(offs, ["dataset", "pos"]).select(
-        "dataset", F.concat(F.col("pos").cast("string"), F.lit("\u0001"), F.col("value")).alias("k"),
-        (F.col("before__w") + F.col("idx")).cast("int").alias("j"))
-    return F.broadcast(keyed.groupBy("dataset").agg(
-        F.map_from_entries(F.collect_list(F.struct("k", "j"))).alias("vmap"),
-        F.count(F.lit(1)).cast("int").alias("width")))
+    ordered = F.sort_array(F.collect_list(F.struct("idx", "value")))
+    return vocab.groupBy("dataset", "pos").agg(F.transform(ordered, lambda s: s["value"]).alias("values"))
 
 
 def onehot_block(lines: DataFrame, positions: DataFrame, vocab: DataFrame, fills: DataFrame | None = None,
@@ -188,25 +180,20 @@ def onehot_block(lines: DataFrame, positions: DataFrame, vocab: DataFrame, fills
     Missing cells take ``fills`` (per dataset and pos) when given; missing or unseen
     values give all zeros.
     """
-    pos_packed = positions.select("dataset", "pos")
+    columns = positions.select("dataset", "pos").join(dense_vocab(vocab), ["dataset", "pos"])
     if fills is not None:
-        pos_packed = pos_packed.join(fills, ["dataset", "pos"], "left")
+        columns = columns.join(fills, ["dataset", "pos"], "left")
     else:
-        pos_packed = pos_packed.withColumn("fill", F.lit(None).cast("string"))
-    packed = pack(pos_packed, ["dataset"], ["fill"], name="cp")
-    out = with_packed(lines, packed, ["dataset"]).join(dense_vocab(vocab), "dataset", "left")
+        columns = columns.withColumn("fill", F.lit(None).cast("string"))
+    # The vocabularies were counted above, so they are small enough for every task.
+    out = lines.join(F.broadcast(pack(columns, ["dataset"], ["fill", "values"], name="cp")), "dataset", "left")
 
+    # Each cell is compared with the values of its own column alone, so a line costs no more than its width.
     def hot(s):
-        cell = F.coalesce(_cell_at(s["pos"]), s["fill"])
-        return F.element_at(F.col("vmap"),
-                            F.concat(s["pos"].cast("string"), F.lit("\u0001"), cell))
-
-    hots = F.filter(F.transform(F.coalesce(F.col("cp"), F.array()), hot), lambda j: j.isNotNull())
-    width = F.coalesce(F.col("width"), F.lit(0))
-    dense = F.when(width > 0, F.transform(F.sequence(F.lit(0), width - 1),
-                                          lambda j: F.when(F.array_contains(hots, j), F.lit(1.0))
-                                          .otherwise(F.lit(0.0))))
-    return out.withColumn(name, _empty_if_null(dense)).drop("cp", "vmap", "width")
+        return F.transform(s["values"], lambda v: F.when(v == F.coalesce(_cell_at(s["pos"]), s["fill"]), F.lit(1.0))
+                           .otherwise(F.lit(0.0)))
+
+    return out.withColumn(name, _empty_if_null(F.flatten(F.transform("cp", hot)))).drop("cp")
 
 
 # ---------------------------------------------------------------------------
