@@ -310,7 +310,8 @@ def assemble(comp: Competition, numeric: str = "raw", fill: str = "mean", impute
     ``lines`` defaults to the well-formed lines of both splits; statistics are fitted
     on its 'train' lines. Vocabularies come from all well-formed training lines, or from ``vocab_lines``. A ``label`` column, when present, is carried along.
     """
-    roles = roles if roles is not None else roles_by_dtype(comp)
+    # Kept from one pass over the cells, as the steps below ask for the roles three times.
+    roles = broadcast_if_small(roles if roles is not None else roles_by_dtype(comp))
     nums = role_positions(roles, "numeric")
     cats = role_positions(roles, "categorical")
     lines = lines if lines is not None else comp.lines
