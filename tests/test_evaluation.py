@@ -101,6 +101,12 @@ def test_labels_are_not_sent_to_every_task(spark, tmp_path, query):
     assert joins and all("SortMergeJoin" in line for line in joins)
 
 
+def test_approximate_auc_joins_no_rows(spark):
+    rows = spark.createDataFrame([("a", i / 9, i % 2) for i in range(9)], "k string, score double, label int")
+    plan = binned_auc(rows, ["k"])._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Broadcast" not in plan
+
+
 def test_auc_report_reads_its_rows_once(spark, folder):
     plan = ev.auc_report(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("train_labels.parquet") == 1
