@@ -107,6 +107,11 @@ def test_approximate_auc_joins_no_rows(spark):
     assert "Join" not in plan and "Broadcast" not in plan
 
 
+def test_compare_experiments_reads_its_rows_once(spark, folder):
+    plan = ev.compare_experiments(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("train_labels.parquet") == 1
+
+
 def test_auc_report_reads_its_rows_once(spark, folder):
     plan = ev.auc_report(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("train_labels.parquet") == 1
