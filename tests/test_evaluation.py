@@ -107,6 +107,14 @@ def test_approximate_auc_joins_no_rows(spark):
     assert "Join" not in plan and "Broadcast" not in plan
 
 
+def test_outputs_are_dealt_out_before_copies_are_dropped(spark, folder, monkeypatch):
+    monkeypatch.setattr(ev, "TASK_ROWS", 1000)
+    rows = ev.oof_rows(spark, folder)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 2
+    assert rows.rdd.getNumPartitions() > 40
+
+
 def test_compare_experiments_reads_its_rows_once(spark, folder):
     plan = ev.compare_experiments(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("train_labels.parquet") == 1
