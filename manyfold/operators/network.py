@@ -1,27 +1,32 @@
 """Small feed-forward networks trained per dataset as Spark jobs.
 
 Training is seeded, shuffled mini-batch Adam. The rows of every dataset, whatever its size, are
-dealt to shards of about ``SHARD_ROWS``. An epoch is one pass for all datasets together: every shard
-trains from the same weights, and Spark adds up what comes out, weighted by rows (McMahan et al.
-2017). Only the sums, a few thousand numbers per dataset, reach the Spark driver.
+dealt to shards of about ``SHARD_ROWS``, which lie in compact arrays. An epoch is one pass for all
+datasets of several shards: every shard trains from the same weights, and Spark adds up what comes
+out, weighted by rows (McMahan et al. 2017). A single shard has nothing to wait for, so it runs all
+its epochs in the first pass. Only the sums, a few thousand numbers per dataset, reach the Spark driver.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 import zlib
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from manyfold.operators.boosting import MOST_WORK, by_dataset, deal, list_matrix
+
 #: Rows of a dataset that train together.
 SHARD_ROWS = 50_000
 #: Weights are added up in units of 1 / GRAIN, so that their sum does not depend on the order.
 GRAIN = float(1 << 40)
-STATE_SCHEMA = "dataset string, place int, value long"
 PRED_SCHEMA = "dataset string, row_no long, proba double"
 
 
@@ -94,22 +99,30 @@ def run_epoch(state, X, y, rng, p: NetParams):
     order = rng.permutation(len(y))
     losses = []
     b1, b2, eps = 0.9, 0.999, 1e-8
+    # All layers lie in one array, so that a step is a few operations, however many layers there are.
+    w, m, v = (np.concatenate([layer.ravel() for layer in part]) for part in (ws, m, v))
+    ws = _layers(w, ws)
     for start in range(0, len(y), p.batch_size):
         idx = order[start:start + p.batch_size]
         acts, masks = forward(ws, X[idx], rng, p.dropout)
         losses.append(bce(acts[-1][:, 0], y[idx]))
-        grads = backward(ws, acts, masks, y[idx])
+        grad = np.concatenate([g.ravel() for g in backward(ws, acts, masks, y[idx])])
         t += 1
-        for k in range(len(ws)):
-            m[k] = b1 * m[k] + (1 - b1) * grads[k]
-            v[k] = b2 * v[k] + (1 - b2) * grads[k] ** 2
-            mh, vh = m[k] / (1 - b1 ** t), v[k] / (1 - b2 ** t)
-            ws[k] = ws[k] - p.learning_rate * mh / (np.sqrt(vh) + eps)
-    return (ws, m, v, t), float(np.mean(losses)) if losses else float("nan")
+        m = b1 * m + (1 - b1) * grad
+        v = b2 * v + (1 - b2) * grad ** 2
+        w -= p.learning_rate * (m / (1 - b1 ** t)) / (np.sqrt(v / (1 - b2 ** t)) + eps)
+    return (ws, _layers(m, ws), _layers(v, ws), t), float(np.mean(losses)) if losses else float("nan")
+
+
+def _layers(values: np.ndarray, like: list) -> list[np.ndarray]:
+    """Views of consecutive stretches of ``values``, in the shapes of ``like``."""
+    parts = np.split(values, np.cumsum([layer.size for layer in like])[:-1])
+    return [x.reshape(layer.shape) for x, layer in zip(parts, like)]
 
 
-def _inputs(dataset: str, x: pd.Series) -> np.ndarray:
-    inputs = np.stack(x.to_numpy()).astype(np.float64)
+def _inputs(dataset: str, part: pa.RecordBatch) -> np.ndarray:
+    x = part.column("x")
+    inputs = list_matrix(x, len(x[0])).astype(np.float64)
     if np.isnan(inputs).any():
         raise ValueError(f"dataset {dataset}: missing input values reach the network; impute them first")
     return inputs
@@ -123,30 +136,45 @@ def _flat(state: tuple, loss: float) -> np.ndarray:
 
 def _shaped(values: np.ndarray, like: list) -> tuple[tuple, float]:
     """The state and loss that ``_flat`` laid out."""
-    cuts = np.cumsum([layer.size for layer in like * 3])[:-1]
-    layers = [x.reshape(layer.shape) for x, layer in zip(np.split(values[2:], cuts), like * 3)]
-    n = len(like)
+    layers, n = _layers(values[2:], like * 3), len(like)
     return (layers[:n], layers[n:2 * n], [layer ** 2 for layer in layers[2 * n:]], float(values[1])), float(values[0])
 
 
-def _train(rows: DataFrame, states: dict, totals: dict, p: NetParams, epoch: int) -> dict:
-    """One epoch on every shard of every dataset: the mean state and loss by dataset."""
-    bc = rows.sparkSession.sparkContext.broadcast((states, totals))
+def _shards(batches):
+    """One pickled (dataset, shard, inputs, labels) for each shard in a task, in the order of its row numbers."""
+    for dataset, parts in groupby(by_dataset(batches), lambda found: found[0]):
+        columns = [[_inputs(dataset, part), *[part.column(c).to_numpy(zero_copy_only=False) for c in ("label", "shard", "row_no")]]
+                   for _, part in parts]
+        X, y, shards, row_no = (np.concatenate(c) for c in zip(*columns))
+        for shard in np.unique(shards):
+            own = np.flatnonzero(shards == shard)
+            own = own[np.argsort(row_no[own], kind="stable")]
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps((dataset, int(shard), X[own], y[own]))], pa.binary())], names=["rows"])
 
-    def train_shard(key, pdf):
-        ds, shard = key
-        pdf = pdf.sort_values("row_no")
-        X, y = _inputs(ds, pdf["x"]), pdf["label"].to_numpy(np.float64)
-        (ws, m, v, t), total = bc.value[0][ds], bc.value[1][ds]
-        rng = np.random.default_rng([p.seed, epoch, shard, zlib.crc32(ds.encode())])
-        values = _flat(*run_epoch((list(ws), list(m), list(v), t), X, y, rng, p))
-        return pd.DataFrame({"dataset": ds, "place": np.arange(len(values), dtype=np.int32),
-                             "value": np.rint(values * (len(y) / total) * GRAIN).astype(np.int64)})
 
-    sums = rows.groupBy("dataset", "shard").applyInPandas(train_shard, STATE_SCHEMA).groupBy("dataset", "place").agg(F.sum("value").alias("value"))
-    found = sums.toPandas().sort_values(["dataset", "place"])
+def _train(rows: RDD, states: dict, totals: dict, p: NetParams, epochs: dict[str, range]) -> dict:
+    """Train every shard of the datasets in ``epochs``: the mean state and the losses by dataset.
+
+    Several epochs can follow each other only where a dataset has a single shard.
+    """
+    bc = rows.context.broadcast((states, totals, epochs))
+
+    def train(record):
+        ds, shard, X, y = record
+        states, totals, epochs = bc.value
+        if ds not in epochs:
+            return []
+        (ws, m, v, t), like, losses = states[ds], states[ds][0], []
+        for epoch in epochs[ds]:
+            rng = np.random.default_rng([p.seed, epoch, shard, zlib.crc32(ds.encode())])
+            values = np.rint(_flat(*run_epoch((ws, m, v, t), X, y, rng, p)) * (len(y) / totals[ds]) * GRAIN).astype(np.int64)
+            (ws, m, v, t), loss = _shaped(values / GRAIN, like)
+            losses.append(values[0])
+        return [(ds, (values, np.array(losses)))]
+
+    found = rows.flatMap(train).reduceByKey(lambda a, b: (a[0] + b[0], a[1] + b[1])).collect()
     bc.unpersist()
-    return {ds: _shaped(part["value"].to_numpy() / GRAIN, states[ds][0]) for ds, part in found.groupby("dataset")}
+    return {ds: (_shaped(values / GRAIN, states[ds][0])[0], (losses / GRAIN).tolist()) for ds, (values, losses) in found}
 
 
 @dataclass
@@ -159,19 +187,12 @@ class Network:
         """P(label = 1) per row (dropout off): dataset, row_no, proba."""
         bc = rows.sparkSession.sparkContext.broadcast(self.weights)
 
-        def fn(it):
-            weights = bc.value
-            for pdf in it:
-                parts = []
-                for ds, g in pdf.groupby("dataset", sort=False):
-                    if ds not in weights:
-                        continue
-                    acts, _ = forward(weights[ds], _inputs(ds, g["x"]))
-                    parts.append(pd.DataFrame({"dataset": ds, "row_no": g["row_no"].to_numpy(),
-                                               "proba": acts[-1][:, 0]}))
-                if parts:
-                    yield pd.concat(parts)
-        return rows.select("dataset", "row_no", "x").mapInPandas(fn, PRED_SCHEMA)
+        def fn(batches):
+            for ds, part in by_dataset(batches, bc.value):
+                acts, _ = forward(bc.value[ds], _inputs(ds, part))
+                yield pa.RecordBatch.from_arrays([part.column("dataset"), part.column("row_no"), pa.array(acts[-1][:, 0])],
+                                                 names=["dataset", "row_no", "proba"])
+        return rows.select("dataset", F.col("row_no").cast("long").alias("row_no"), "x").mapInArrow(fn, PRED_SCHEMA)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write one row per dataset: its weights, layer by layer, and the training loss of every epoch."""
@@ -200,18 +221,25 @@ def fit(design: DataFrame, p: NetParams = NetParams(), shard_rows: int = SHARD_R
     if not sizes:
         return Network(params=p, weights={}, history={})
     shards = {ds: math.ceil(n / shard_rows) for ds, (_, n) in sizes.items()}
-    shards_of = F.create_map(*[F.lit(x) for pair in shards.items() for x in pair])[F.col("dataset")]
-    # A fixed number of partitions keeps adaptive execution from putting all small datasets into one task.
-    tasks = min(sum(shards.values()), max(design.sparkSession.sparkContext.defaultParallelism, max(shards.values())))
-    rows = (design.select("dataset", "row_no", F.col("label").cast("double").alias("label"), "x", F.pmod(F.xxhash64("row_no"), shards_of).alias("shard"))
-            .repartition(tasks, "dataset", "shard").persist())
+    # Every shard is dealt as a whole, so that all tasks get about as many rows.
+    cells = {(ds, shard): n * max(w, 1) // shards[ds] for ds, (w, n) in sizes.items() for shard in range(shards[ds])}
+    tasks = min(len(cells), max(design.sparkSession.sparkContext.defaultParallelism, sum(cells.values()) // MOST_WORK + 1))
+    places = deal({key: sizes[key[0]][1] // shards[key[0]] for key in cells}, dict.fromkeys(cells, 1), tasks)
+    own = F.create_map(*[x for ds, n in shards.items() for x in (F.lit(ds), F.array(*[F.lit(places[ds, shard][0]) for shard in range(n)]))])[F.col("dataset")]
+    rows = (design.select("dataset", "row_no", F.col("label").cast("double").alias("label"), "x", F.pmod(F.xxhash64("row_no"), F.size(own)).alias("shard"))
+            .repartitionById(tasks, F.get(own, F.col("shard").cast("int"))).sortWithinPartitions("dataset")
+            .mapInArrow(_shards, "rows binary").rdd.map(lambda row: pickle.loads(row.rows)).persist(StorageLevel.MEMORY_AND_DISK))
     states, history = {}, {ds: [] for ds in sizes}
     for ds, (w, _) in sorted(sizes.items()):
         ws = init_weights([w, *p.hidden, 1], np.random.default_rng([p.seed, zlib.crc32(ds.encode())]))
         states[ds] = (ws, [np.zeros_like(a) for a in ws], [np.zeros_like(a) for a in ws], 0)
+    totals = {ds: n for ds, (_, n) in sizes.items()}
     for epoch in range(p.epochs):
-        for ds, (state, loss) in _train(rows, states, {ds: n for ds, (_, n) in sizes.items()}, p, epoch).items():
+        epochs = {ds: range(epoch, epoch + 1) if shards[ds] > 1 else range(p.epochs) for ds in sizes if shards[ds] > 1 or epoch == 0}
+        if not epochs:
+            break
+        for ds, (state, losses) in _train(rows, {ds: states[ds] for ds in epochs}, totals, p, epochs).items():
             states[ds] = state
-            history[ds].append(loss)
+            history[ds] += losses
     rows.unpersist()
     return Network(params=p, weights={ds: state[0] for ds, state in states.items()}, history=history)

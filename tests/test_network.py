@@ -61,6 +61,16 @@ def test_training_depends_on_own_rows_only(spark):
         both.predict(spark.createDataFrame([("a", 0, [None, 1.0])], "dataset string, row_no long, x array<double>")).collect()
 
 
+def test_a_single_shard_trains_in_one_pass(spark, monkeypatch):
+    rows = [(ds, i, i % 2, [float(i % 2), float(i % 5)]) for ds, n in (("small", 40), ("large", 90)) for i in range(n)]
+    df = spark.createDataFrame(rows, "dataset string, row_no long, label int, x array<double>")
+    train, passes = network._train, []
+    monkeypatch.setattr(network, "_train", lambda *args: passes.append(sorted(args[-1])) or train(*args))
+    model = network.fit(df, NetParams(epochs=3), shard_rows=50)
+    assert passes == [["large", "small"], ["large"], ["large"]]
+    assert [len(model.history[ds]) for ds in ("small", "large")] == [3, 3]
+
+
 @pytest.mark.parametrize("learner", [learners.mlp_classifier, learners.mlp_predict])
 def test_networks_rank_test_lines(spark, folder, learner):
     pred = learner(spark, folder).cache()
