@@ -123,3 +123,15 @@ def test_compare_experiments_reads_its_rows_once(spark, folder):
 def test_auc_report_reads_its_rows_once(spark, folder):
     plan = ev.auc_report(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("train_labels.parquet") == 1
+
+
+def test_tasks_of_cross_validation_grow_with_the_run_outputs(spark, folder, monkeypatch):
+    want = sorted(ev.cross_validate(spark, folder).collect())
+    monkeypatch.setattr(ev, "TASK_ROWS", 500)
+    tasks, scores = ev.output_tasks(spark, folder), ev.cross_validate(spark, folder)
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert tasks > spark.sparkContext.defaultParallelism
+    assert any("_block" in line and f", {tasks})" in line for line in plan.splitlines() if "hashpartitioning" in line)
+    found = sorted(scores.collect())
+    assert [r[:4] for r in found] == [r[:4] for r in want]
+    assert [r.mean_auc for r in found] == pytest.approx([r.mean_auc for r in want])
