@@ -2,11 +2,13 @@ import csv
 import glob
 import os
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from manyfold.operators import leaderboard
 from manyfold.operators.leaderboard import export_submission_files
-from manyfold.sources.competition import Competition
+from manyfold.sources.competition import FEATURE_FILES, Competition
 from manyfold.sources.sinks import write_partitioned, write_prediction_files
 
 
@@ -73,3 +75,24 @@ def test_latest_submissions_are_exported_per_team_and_dataset(spark, tmp_path):
         written = [float(v) if v.strip('"') else None for v in fh.read().splitlines()[1:]]
     own = sorted(((r.line, r.y_predict_proba) for r in lines if (r.team, r.dataset) == (team, dataset)), key=lambda r: r[0])
     assert written == [p for _, p in own]
+
+
+def test_export_reads_rows_of_latest_submissions_only(spark, tmp_path, monkeypatch):
+    header = "path string, header array<string>, modified_at timestamp_ntz"
+    spark.createDataFrame([(f"competition/d/{name}", ["a"], None) for name in FEATURE_FILES], header).write.parquet(f"{tmp_path}/data_files.parquet")
+    spark.createDataFrame([("d", i, ["1"]) for i in range(2)], "dataset string, row_no long, cells array<string>").write.parquet(
+        f"{tmp_path}/test_rows.parquet")
+    uploads = [(number, team, datetime(2024, 1, day), "d", i, number / 10)
+               for number, team, day in ((1, "x", 1), (2, "x", 2), (3, "y", 1)) for i in range(2)]
+    spark.createDataFrame(uploads, "submission_id long, team string, submitted_at timestamp_ntz, dataset string, row_no long, "
+                          "y_predict_proba double").write.parquet(f"{tmp_path}/submissions.parquet")
+    seen, distinct_rows = set(), leaderboard.distinct_rows
+
+    def noted(rows):
+        seen.update(r.submission_id for r in rows.select("submission_id").distinct().collect())
+        return distinct_rows(rows)
+
+    monkeypatch.setattr(leaderboard, "distinct_rows", noted)
+    lines = leaderboard.export_table(spark, str(tmp_path)).collect()
+    assert seen == {2, 3}
+    assert sorted((r.team, r.line, r.y_predict_proba) for r in lines) == [("x", 0, 0.2), ("x", 1, 0.2), ("y", 0, 0.3), ("y", 1, 0.3)]
